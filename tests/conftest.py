@@ -49,7 +49,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return (0, "")
     if isinstance(value, float):
         if math.isnan(value):
