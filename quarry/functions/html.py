@@ -1,20 +1,21 @@
-"""Element extraction from stored HTML, as one vectorised (Arrow) UDF.
+"""Element extraction from stored HTML, as vectorised (Arrow) UDFs.
 
 Spark has no HTML parser, and regular expressions cannot tell markup inside
 ``<script>`` from real markup or cope with unclosed tags. This module is the one place
 where Python runs inside tasks: a small, tolerant, standard-library parse that turns a
-page into ``(rule, position, text, attr)`` records for a fixed list of selectors. The
-records are exploded and processed further with native Spark expressions.
+page into ``(rule, position, row, text, attr)`` records for a fixed list of selectors.
+The records are exploded and processed further with native Spark expressions.
 
-Selectors are deliberately simple: a tag name, optionally a class token and required
-attribute values, and optionally the name of an attribute whose value is returned.
-Only the HTML column is shipped to Python; keys stay in the JVM.
+Selectors are deliberately simple: a tag name (or several), optionally a class token,
+required attribute values, an enclosing element, and the name of an attribute whose
+value is returned. Only the HTML column is shipped to Python; keys stay in the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 ELEMENT_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("rule", T.IntegerType()),
     T.StructField("position", T.IntegerType()),
+    T.StructField("row", T.IntegerType()),
     T.StructField("text", T.StringType()),
     T.StructField("attr", T.StringType()),
 ]))
@@ -52,18 +54,26 @@ PARAGRAPH_SCOPE = frozenset({"html", "table", "td", "th", "button", "caption", "
 
 @dataclass(frozen=True)
 class Select:
-    """Match elements by tag, an optional class token and optional attribute values."""
+    """Match elements by tag(s), an optional class token, attribute values and an ancestor.
 
-    tag: str
+    ``attr`` names an attribute whose value is returned; elements without it are skipped.
+    ``inside`` requires an enclosing element matching another selector.
+    """
+
+    tag: str | tuple[str, ...]
     cls: str | None = None
     attr: str | None = None
     attrs: tuple[tuple[str, str], ...] = field(default_factory=tuple)
+    inside: "Select | None" = None
 
-    def matches(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag != self.tag:
+    def matches_self(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        tags = (self.tag,) if isinstance(self.tag, str) else self.tag
+        if tag not in tags:
             return False
         if self.cls is not None and self.cls not in (attrs.get("class") or "").split():
             return False
+        if self.attr is not None and self.attr not in attrs:
+            return False
         return all(attrs.get(k) == v for k, v in self.attrs)
 
 
@@ -72,11 +82,10 @@ class _Collector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.rules = rules
         self.counts = [0] * len(rules)
-        self.found: list[list] = []  # [rule, position, text parts, attr]
-        self.stack: list[tuple[str, list[int]]] = []
-
-    def _pop_to(self, index: int) -> None:
-        del self.stack[index:]
+        self.found: list[list] = []  # [rule, position, row, text parts, attr]
+        # open elements: (tag, attrs, ids of found records, row index of the element if a tr)
+        self.stack: list[tuple[str, dict, list[int], int]] = []
+        self.rows = 0
 
     def _close_implied(self, tag: str) -> None:
         closes = IMPLIED_END.get(tag)
@@ -89,23 +98,37 @@ class _Collector(HTMLParser):
             for i in range(len(self.stack) - 1, -1, -1):
                 name = self.stack[i][0]
                 if name == "p":
-                    self._pop_to(i)
+                    del self.stack[i:]
                     break
                 if name in PARAGRAPH_SCOPE:
                     break
 
+    def _inside(self, rule: Select) -> bool:
+        return any(rule.matches_self(t, a) and (rule.inside is None or self._inside(rule.inside))
+                   for t, a, _, _ in self.stack)
+
+    def _current_row(self) -> int:
+        for t, _, _, row in reversed(self.stack):
+            if t == "tr":
+                return row
+        return -1
+
     def handle_starttag(self, tag, attrs):
         amap = dict(attrs)
         self._close_implied(tag)
+        row = -1
+        if tag == "tr":
+            row = self.rows
+            self.rows += 1
         ids = []
         for r, rule in enumerate(self.rules):
-            if rule.matches(tag, amap):
+            if rule.matches_self(tag, amap) and (rule.inside is None or self._inside(rule.inside)):
                 value = amap.get(rule.attr) if rule.attr else None
-                self.found.append([r, self.counts[r], [], value, rule.attr is None or rule.attr in amap])
+                self.found.append([r, self.counts[r], row if tag == "tr" else self._current_row(), [], value])
                 self.counts[r] += 1
                 ids.append(len(self.found) - 1)
         if tag not in VOID_TAGS:
-            self.stack.append((tag, ids))
+            self.stack.append((tag, amap, ids, row))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -115,22 +138,24 @@ class _Collector(HTMLParser):
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
-                self._pop_to(i)
+                del self.stack[i:]
                 return
 
     def handle_data(self, data):
         if self.stack and self.stack[-1][0] in RAW_TEXT_TAGS:
             return
-        for _, ids in self.stack:
+        for _, _, ids, _ in self.stack:
             for i in ids:
-                self.found[i][2].append(data)
+                self.found[i][3].append(data)
 
 
 def parse_elements(html: str | None, rules: tuple[Select, ...]) -> list[dict]:
-    """Every element matching one of ``rules``: rule index, position per rule, text, attribute.
+    """Every element matching one of ``rules`` in document order.
 
-    Elements whose requested attribute is absent are left out. A page that cannot be
-    parsed to the end keeps what was read before the failure.
+    Each record has the rule index, the element's position among that rule's matches,
+    the index of the enclosing table row (``-1`` outside rows), the descendant text and
+    the requested attribute. A page that cannot be parsed to the end keeps what was read
+    before the failure, so one damaged page never fails a task.
     """
     if html is None:
         return []
@@ -138,25 +163,14 @@ def parse_elements(html: str | None, rules: tuple[Select, ...]) -> list[dict]:
     try:
         parser.feed(html)
         parser.close()
-    except Exception:  # a damaged page yields its readable part, never a failed task
+    except Exception:  # a damaged page yields its readable part
         pass
-    out = []
-    for rule, position, parts, value, present in parser.found:
-        if not present:
-            continue
-        out.append({"rule": rule, "position": position, "text": "".join(parts), "attr": value})
-    if any(r.attr for r in rules):
-        # positions count only elements that carry the requested attribute
-        counters: dict[int, int] = {}
-        for rec in out:
-            if rules[rec["rule"]].attr:
-                rec["position"] = counters.get(rec["rule"], 0)
-                counters[rec["rule"]] = rec["position"] + 1
-    return out
+    return [{"rule": r, "position": p, "row": row, "text": "".join(parts), "attr": value}
+            for r, p, row, parts, value in parser.found]
 
 
 def extract_elements(html: str | Column, rules: list[Select] | tuple[Select, ...]) -> Column:
-    """Column of ``array<struct<rule, position, text, attr>>`` for the given selectors."""
+    """Column of ``array<struct<rule, position, row, text, attr>>`` for the given selectors."""
     frozen = tuple(rules)
 
     @F.pandas_udf(ELEMENT_SCHEMA)
@@ -164,3 +178,15 @@ def extract_elements(html: str | Column, rules: list[Select] | tuple[Select, ...
         return pages.map(lambda page: parse_elements(page, frozen))
 
     return _extract(F.col(html) if isinstance(html, str) else html)
+
+
+@F.pandas_udf(T.StringType())
+def _resolve(base: pd.Series, ref: pd.Series) -> pd.Series:
+    return pd.Series([None if b is None or r is None else urljoin(b, r) for b, r in zip(base, ref)],
+                     dtype=object)
+
+
+def resolve_url(base: str | Column, ref: str | Column) -> Column:
+    """Resolve a (possibly relative) reference against a base URL by RFC 3986 rules."""
+    return _resolve(F.col(base) if isinstance(base, str) else base,
+                    F.col(ref) if isinstance(ref, str) else ref)
