@@ -141,8 +141,12 @@ def latest_listing_per_advert(spark: SparkSession, data_dir: str) -> DataFrame:
         "url", "page_id", "fetched_at")
 
 
-def listing_rows(latest: DataFrame, guide: DataFrame) -> DataFrame:
-    """Report rows from latest advert pages ``(url, page_id, html, ...)`` and the guide book."""
+def listing_rows(latest: DataFrame, guide: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Report rows from latest advert pages ``(url, page_id, html, ...)`` and the guide book.
+
+    ``keep`` names further columns of ``latest`` to carry along (for instance the fetch time).
+    """
+    keep = keep or []
     fields = ad_fields(latest.select("page_id", "html"))
     year_text = strip_ws("year")
     digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
@@ -150,8 +154,9 @@ def listing_rows(latest: DataFrame, guide: DataFrame) -> DataFrame:
              .when(F.length(digits) > 10,
                    F.concat(F.substring(digits, 1, 10), F.lit(" / "), F.substring(digits, 11, 1 << 30)))
              .otherwise(digits))
-    report = latest.select("url", "page_id").join(fields, ["page_id"], "left").select(
-        "url",
+    report = latest.select("url", "page_id", *[c for c in keep if c != "page_id"]).join(
+        fields, ["page_id"], "left").select(
+        "url", *keep,
         canonical_version(F.col("title")).alias("version"),
         F.when(year_text.rlike(r"^[+-]?[0-9]+$"), year_text.try_cast("int")).alias("year"),
         digits_number("km").alias("km"),
@@ -163,7 +168,11 @@ def listing_rows(latest: DataFrame, guide: DataFrame) -> DataFrame:
     book = guide.select("version", "year", F.col("guide_price").cast("bigint"))
     joined = report.join(book, ["version", "year"], "left")
     return joined.select("url", "version", "year", "km", "price", "phone", "seller", "region", "guide_price",
-                         (F.col("price") > F.col("guide_price")).alias("above_guide"))
+                         (F.col("price") > F.col("guide_price")).alias("above_guide"), *keep)
+
+
+REPORT_COLUMNS = ["url", "version", "year", "km", "price", "phone", "seller", "region", "guide_price",
+                  "above_guide"]
 
 
 def guide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
