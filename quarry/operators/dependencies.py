@@ -59,24 +59,55 @@ def fd_violations(df: DataFrame, fds: list[tuple[list[str], list[str]]]) -> Data
             .where(F.col("variants") > 1))
 
 
+_FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp",
+                "timestamp_ntz", "boolean")
+
+
+def _verdicts(exp: DataFrame, targets: list[str], per_target) -> dict[int, dict[str, bool]]:
+    per_group = exp.groupBy("_side", "_key").agg(*[per_target(t).alias(t) for t in targets])
+    rows = per_group.groupBy("_side").agg(*[F.bool_and(t).alias(t) for t in targets]).collect()
+    return {r["_side"]: {t: bool(r[t]) for t in targets} for r in rows}  # one small row per side
+
+
+def _screen(t: str) -> F.Column:
+    """Candidate test: one 64-bit hash per group. Different hashes prove different values."""
+    return F.min(F.xxhash64(F.col(t))) == F.max(F.xxhash64(F.col(t)))
+
+
+def _exact(t: str, fixed_width: bool) -> F.Column:
+    """Exact test: all values equal, NULL equal only to NULL."""
+    if fixed_width:
+        present = F.count(F.col(t))
+        return (present == 0) | ((present == F.count(F.lit(1))) & (F.min(t) == F.max(t)))
+    return F.min(F.struct(F.col(t))).eqNullSafe(F.max(F.struct(F.col(t))))
+
+
 def _determined(df: DataFrame, cols: list[str], sides: list[tuple[str, ...]],
-                targets: list[str]) -> dict[tuple[str, ...], set[str]]:
-    """For each side, the target columns it determines (one job for all sides)."""
+                needed: dict[tuple[str, ...], set[str]]) -> dict[tuple[str, ...], set[str]]:
+    """For each side, which of its ``needed`` target columns it determines.
+
+    A hash screen (a hash aggregate of two longs per target) rejects most targets; only
+    the surviving candidates are checked exactly, so the result is exact.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    targets = sorted({t for s in sides for t in needed[s]}, key=cols.index)
+    if not targets:
+        return {s: set() for s in sides}
     exp = _expanded(df, cols, sides, targets)
-    per_group = exp.groupBy("_side", "_key").agg(*[
-        F.min(F.struct(F.col(t))).eqNullSafe(F.max(F.struct(F.col(t)))).alias(t) for t in targets])
-    verdict = per_group.groupBy("_side").agg(*[F.bool_and(t).alias(t) for t in targets]).collect()
-    out = {}
-    for row in verdict:  # one small row per side: bounded metadata
-        side = sides[row["_side"]]
-        out[side] = {t for t in targets if row[t] and t not in side}
+    first = _verdicts(exp, targets, _screen)
+    out = {s: {t for t in needed[s] if first.get(i, {}).get(t, True)} for i, s in enumerate(sides)}
+    to_verify = sorted({t for s in sides for t in out[s]}, key=cols.index)
+    if to_verify:
+        exact = _verdicts(exp, to_verify, lambda t: _exact(t, types[t] in _FIXED_WIDTH))
+        for i, s in enumerate(sides):
+            out[s] = {t for t in out[s] if exact.get(i, {}).get(t, True)}
     return out
 
 
 def attribute_closure(df: DataFrame, attrs: list[str]) -> list[str]:
     """Every column that ``attrs`` determines in the data, ``attrs`` included, in table order."""
     side = tuple(attrs)
-    found = _determined(df, df.columns, [side], df.columns)
+    found = _determined(df, df.columns, [side], {side: {c for c in df.columns if c not in side}})
     return [c for c in df.columns if c in side or c in found.get(side, set())]
 
 
@@ -97,18 +128,27 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
     """Every ``(L, A)`` with ``1 <= |L| <= max_lhs`` and ``A`` not in ``L`` such that L -> A.
 
     Non-minimal dependencies are included. Repeated rows make no difference, so rows
-    are de-duplicated once and the de-duplicated table is checkpointed for the passes.
+    are de-duplicated once and the de-duplicated table is cut from its lineage for the
+    passes. Levels go by size: when a subset of ``L`` already determines ``A``, so does
+    ``L``, and that pair is not computed again.
     """
     cols = cols or df.columns
     distinct_rows = cut_lineage(df.select(*cols).distinct())
-    sides = [s for k in range(1, max_lhs + 1) for s in combinations(cols, k)]
-    found: list[tuple[tuple[str, ...], str]] = []
-    for i in range(0, len(sides), batch):
-        chunk = sides[i:i + batch]
-        det = _determined(distinct_rows, cols, chunk, cols)
-        for side in chunk:
-            found.extend((side, a) for a in cols if a in det.get(side, set()))
-    return found
+    det: dict[tuple[str, ...], set[str]] = {}
+    for size in range(1, max_lhs + 1):
+        level = list(combinations(cols, size))
+        needed = {}
+        for side in level:
+            implied = set().union(*[det.get(sub, set()) for sub in combinations(side, size - 1)]) if size > 1 else set()
+            det[side] = implied - set(side)
+            needed[side] = {c for c in cols if c not in side and c not in implied}
+        todo = [s for s in level if needed[s]]
+        for i in range(0, len(todo), batch):
+            chunk = todo[i:i + batch]
+            found = _determined(distinct_rows, cols, chunk, needed)
+            for side in chunk:
+                det[side] |= found[side]
+    return [(side, a) for side in det for a in cols if a in det[side]]
 
 
 def _superkey_flags(distinct_rows: DataFrame, cols: list[str], sides: list[tuple[str, ...]]

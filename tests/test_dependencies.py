@@ -12,9 +12,9 @@ from quarry.plans import wine, wine_profile
 from tests.conftest import data_root
 
 
-def brute_determines(pdf: pd.DataFrame, lhs: tuple[str, ...], a: str) -> bool:
-    keyed = pdf.astype(str).drop_duplicates()
-    return bool((keyed.groupby(list(lhs), dropna=False)[a].nunique(dropna=False) <= 1).all())
+def brute_determines(keyed: pd.DataFrame, lhs: tuple[str, ...], a: str) -> bool:
+    """``keyed``: the rows as text (NULL as 'None'), de-duplicated."""
+    return bool((keyed.groupby(list(lhs))[a].nunique() <= 1).all())
 
 
 def brute_superkey(pdf: pd.DataFrame, cols: tuple[str, ...]) -> bool:
@@ -64,7 +64,7 @@ def test_fd_violations_counts_null_as_value(spark):
 def test_discover_fds_sales_matches_brute_force(spark):
     data = f"{data_root()}/odd"
     got = {(r["lhs"], r["rhs"]) for r in wine_profile.discover_fds_sales(spark, data).collect()}
-    pdf = wine.sales(spark, data).toPandas()
+    pdf = wine.sales(spark, data).toPandas().astype(str).drop_duplicates()
     cols = list(pdf.columns)
     want = set()
     for k in (1, 2):
