@@ -111,6 +111,19 @@ def align_on_key(left: DataFrame, right: DataFrame, key: str | list[str],
     return out.na.drop() if complete else out
 
 
+def compare_to_price_book(items: DataFrame, book: DataFrame, keys: list[str], price: str, guide: str,
+                          flag: str = "above_guide") -> DataFrame:
+    """Attach the book's guide price by ``keys`` and flag items priced above it.
+
+    A left join: items without a book entry keep a NULL guide and a NULL flag. The book
+    is reduced to one row per key first, so it can never multiply items; whether it is
+    broadcast is left to adaptive execution, which measures its real size.
+    """
+    one_per_key = book.groupBy(*keys).agg(F.max(guide).alias(guide))
+    out = items.join(one_per_key, keys, "left")
+    return out.withColumn(flag, F.col(price) > F.col(guide))
+
+
 def union_batches(frames: list[DataFrame]) -> DataFrame:
     """Append frames by column name (missing columns become NULL), keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

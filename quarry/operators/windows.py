@@ -55,3 +55,24 @@ def completion_curve(df: DataFrame, ts: str, by: list[str], tie: str) -> DataFra
     micros = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col(ts))
     return (pos.join(first, by).select(*by, tie, (micros / F.lit(1_000_000.0)).alias("seconds"),
                                        (F.col("_pos") / F.col("_n")).alias("fraction")))
+
+
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep: list[str]) -> DataFrame:
+    """One row per key: the row greatest by ``order`` (NULL lowest), with ``keep`` columns.
+
+    The last write wins whatever the arrival order. ``max(struct(order..., keep...))`` is
+    an ordinary aggregate, so a key seen a million times is reduced inside each task
+    before the shuffle, instead of a window that holds the whole group in one task.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_k_{c}") for c in keep]))
+    return (df.groupBy(*keys).agg(best.alias("_best"))
+            .select(*keys, *[F.col("_best")[c].alias(c) for c in order],
+                    *[F.col("_best")[f"_k_{c}"].alias(c) for c in keep if c not in order]))
+
+
+def sort_rows(df: DataFrame, keys: list[Column], pinned: Column | None = None) -> DataFrame:
+    """Total order on expressions (ascending or descending), optionally with rows where
+    ``pinned`` holds first. A global sort range-partitions the data, so it scales."""
+    order = ([F.when(pinned, F.lit(0)).otherwise(F.lit(1))] if pinned is not None else []) + keys
+    return df.orderBy(*order)

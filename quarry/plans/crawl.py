@@ -16,6 +16,8 @@ from quarry.functions.casts import digits_number, plain_number
 from quarry.functions.html import Select, extract_elements, resolve_url
 from quarry.functions.text import collapse_ws, strip_ws
 from quarry.operators.aggregates import round_half_up
+from quarry.operators.relational import compare_to_price_book
+from quarry.operators.windows import latest_per_key
 from quarry.session import job_dir
 from quarry.sources import read_table
 
@@ -47,18 +49,6 @@ def usable(df: DataFrame, prefix: str | None = None, pattern: str | None = None)
     return out
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str], keep: list[str]) -> DataFrame:
-    """One row per ``key``: the row greatest by ``order`` (NULL lowest), with ``keep`` columns.
-
-    ``max(struct(order..., keep...))`` is an ordinary aggregate, so a URL fetched a
-    million times is reduced inside each task before the shuffle.
-    """
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_k_{c}") for c in keep]))
-    return (df.groupBy(key).agg(best.alias("_best"))
-            .select(key, *[F.col("_best")[c].alias(c) for c in order],
-                    *[F.col("_best")[f"_k_{c}"].alias(c) for c in keep if c not in order]))
-
-
 def latest_fetches(df: DataFrame) -> DataFrame:
     """Each URL's latest fetch among the given rows: ``(url, page_id, fetched_at, html)``."""
     return latest_per_key(df, "url", ["fetched_at", "page_id"], ["html"])
@@ -166,9 +156,9 @@ def listing_rows(latest: DataFrame, guide: DataFrame, keep: list[str] | None = N
         strip_ws("region").alias("region"),
     )
     book = guide.select("version", "year", F.col("guide_price").cast("bigint"))
-    joined = report.join(book, ["version", "year"], "left")
+    joined = compare_to_price_book(report, book, ["version", "year"], "price", "guide_price", "above_guide")
     return joined.select("url", "version", "year", "km", "price", "phone", "seller", "region", "guide_price",
-                         (F.col("price") > F.col("guide_price")).alias("above_guide"), *keep)
+                         "above_guide", *keep)
 
 
 REPORT_COLUMNS = ["url", "version", "year", "km", "price", "phone", "seller", "region", "guide_price",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import relational as rel
+from quarry.operators.aggregates import entity_rating
 from quarry.operators import tables as tb
 from quarry.operators.dependencies import fd_violations
 from quarry.session import job_dir, run_dir
@@ -459,3 +460,37 @@ SELECT 'lieu->region', lieu, count(DISTINCT row(region)) FROM wine_sales GROUP B
 def fd_violations_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-side values that break the intended dependencies of the sales sheet."""
     return fd_violations(sales(spark, data_dir), SALES_FDS)
+
+
+FD_VIOLATIONS_PRODUCTION_SQL = """
+SELECT 'nv->cru,degre,mill' AS fd, nv::VARCHAR AS lhs, count(DISTINCT (cru, degre, mill))::BIGINT AS variants
+FROM wine_production GROUP BY nv HAVING count(DISTINCT (cru, degre, mill)) > 1
+UNION ALL
+SELECT 'np->nom,prenom,region', np::VARCHAR, count(DISTINCT (nom, prenom, region))
+FROM wine_production GROUP BY np HAVING count(DISTINCT (nom, prenom, region)) > 1
+"""
+
+
+def fd_violations_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left-side values that break the intended dependencies of the production sheet."""
+    return fd_violations(production(spark, data_dir), PRODUCTION_FDS)
+
+
+CLIENT_BOTTLE_RATING_SQL = f"""
+WITH {_FULL_CLIENTS_CTE}, {_ORDERS_CTE},
+k AS (SELECT DISTINCT nb FROM c),
+t AS (SELECT nb, sum(coalesce(qte, 0))::BIGINT AS bottles, count(*)::BIGINT AS orders FROM o GROUP BY nb)
+SELECT k.nb, coalesce(bottles, 0)::BIGINT AS bottles, coalesce(orders, 0)::BIGINT AS orders,
+  coalesce(round(bottles::DECIMAL(38, 10) / orders, 2), 0)::DOUBLE AS mean_bottles
+FROM k LEFT JOIN t USING (nb)
+"""
+
+
+def client_bottle_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: bottles bought, de-duplicated orders and mean bottles per order, best first.
+
+    Clients without orders rate 0; the mean is rounded half up to 2 places.
+    """
+    sale = sales(spark, data_dir)
+    people = clients(sale).select("nb").distinct()
+    return entity_rating(people, orders(sale), "nb", "qte", ("bottles", "orders", "mean_bottles"))

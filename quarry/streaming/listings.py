@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.windows import latest_per_key
 from quarry.plans import crawl
 from quarry.session import run_dir
 
@@ -45,7 +46,7 @@ def _merge_batch(table_dir: str, guide_dir: str):
         fresh = crawl.listing_rows(latest, crawl.guide_prices(spark, guide_dir), keep=["fetched_at", "page_id"])
         if batch_id > 0:
             fresh = fresh.unionByName(spark.read.parquet(_version_path(table_dir, batch_id - 1)))
-        merged = crawl.latest_per_key(fresh, "url", ["fetched_at", "page_id"],
+        merged = latest_per_key(fresh, "url", ["fetched_at", "page_id"],
                                       [c for c in crawl.REPORT_COLUMNS if c != "url"])
         merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
     return merge

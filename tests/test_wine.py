@@ -105,6 +105,8 @@ def test_retier_keeps_frozen_idle_row_out_of_view(spark, sf_small):
     (wine.retier_clients, wine.RETIER_CLIENTS_SQL),
     (wine.order_details, wine.ORDER_DETAILS_SQL),
     (wine.fd_violations_sales, wine.FD_VIOLATIONS_SALES_SQL),
+    (wine.fd_violations_production, wine.FD_VIOLATIONS_PRODUCTION_SQL),
+    (wine.client_bottle_rating, wine.CLIENT_BOTTLE_RATING_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_wine_against_sql(spark, fn, sql, folder):
