@@ -151,13 +151,24 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
     return [(side, a) for side in det for a in cols if a in det[side]]
 
 
+def _grouping_id(cols: list[str], side: tuple[str, ...]) -> int:
+    """Spark's ``grouping_id()`` of a grouping set: one bit per column, set when not grouped."""
+    n = len(cols)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in side)
+
+
 def _superkey_flags(distinct_rows: DataFrame, cols: list[str], sides: list[tuple[str, ...]]
                     ) -> dict[tuple[str, ...], bool]:
-    """Whether each side identifies the (already distinct) rows: no key value occurs twice."""
-    exp = _expanded(distinct_rows, cols, sides, [])
-    counts = exp.groupBy("_side", "_key").agg(F.count(F.lit(1)).alias("n"))
-    verdict = counts.groupBy("_side").agg((F.max("n") <= 1).alias("unique")).collect()
-    return {sides[r["_side"]]: bool(r["unique"]) for r in verdict}
+    """Whether each side identifies the (already distinct) rows: no key value occurs twice.
+
+    One ``groupingSets`` aggregate counts rows per key value of every side at once
+    (Spark's Expand operator, NULL grouped as a value).
+    """
+    counts = distinct_rows.groupingSets([list(s) for s in sides], *cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    verdict = counts.groupBy("_gid").agg((F.max("n") <= 1).alias("unique")).collect()
+    by_gid = {r["_gid"]: bool(r["unique"]) for r in verdict}
+    return {s: by_gid.get(_grouping_id(cols, s), True) for s in sides}
 
 
 def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4, batch: int = 32
