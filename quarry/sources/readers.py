@@ -57,7 +57,7 @@ def scan_whole_files(spark: SparkSession, path: str, name_regex: str | None = No
 
     Spark's file listing skips names starting with ``_`` or ``.`` (they mark metadata).
     """
-    df = spark.read.option("wholetext", True).text(path).select(
+    df = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     if name_regex is not None:
         df = df.where(F.col("file_name").rlike(name_regex))
@@ -65,7 +65,11 @@ def scan_whole_files(spark: SparkSession, path: str, name_regex: str | None = No
 
 
 def scan_json_pages(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Saved API pages, each file a JSON document (array or object), as one table."""
+    """Saved API pages, each file one JSON document, as one table.
+
+    A page holding a top-level array gives one row per element, so ``schema`` describes
+    one record; a page holding an object gives one row.
+    """
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 

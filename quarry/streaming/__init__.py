@@ -1,0 +1 @@
+"""Structured Streaming jobs whose results do not depend on where a stream was stopped."""

@@ -43,6 +43,7 @@ def test_word_count_stream_over_table_matches_batch(spark, sf_small, tmp_path):
 
 
 def _page(i, url, when, price):
+    # a made-up advert page
     html = (f"<h1 class='title'>miro zen</h1><span class='year'>2014</span>"
             f"<div class='price'>{price} €</div><div class='seller'>Pro x</div>")
     return (i, url, "autos.example", when, 200, html)
