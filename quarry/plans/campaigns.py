@@ -248,7 +248,7 @@ def train_campaign_classifier(spark: SparkSession, data_dir: str, out_dir: str |
             .addGrid(stages["counts"].minDF, min_df_grid or MIN_DF_GRID).build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="f1")
-    tuned = ml.tune_holdout(pipe, grid, train, evaluator, ratio=0.7, seed=SPLIT_SEED)
+    tuned = ml.tune_holdout(pipe, grid, train, evaluator, ratio=0.7, seed=SPLIT_SEED, parallelism=8)
     model = tuned.bestModel
     model.write().overwrite().save(f"{base}/model")
 
