@@ -80,3 +80,11 @@ def test_one_vs_rest_resumes_and_writes_submission(spark, sf_small, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     sub = spark.read.option("header", True).csv(f"{base}/submission")
     assert sub.columns == ["id", "cover_type"] and sub.count() == len(rows)
+
+
+def test_tree_grid_has_one_best_row(spark, sf_small, tmp_path):
+    rows = cover.tune_cover_tree_cv(spark, sf_small, str(tmp_path / "cv"), folds=2).collect()
+    assert len(rows) == 18 and len({(r.max_depth, r.impurity, r.max_bins) for r in rows}) == 18
+    assert all(0.0 <= r.avg_f1 <= 1.0 for r in rows)
+    best = [r for r in rows if r.best]
+    assert len(best) == 1 and best[0].avg_f1 == max(r.avg_f1 for r in rows)

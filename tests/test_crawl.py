@@ -105,3 +105,30 @@ def test_brand_without_badges_averages_zero(spark, monkeypatch):
 def test_keys_unique_on_odd_tables(spark, fn, key):
     df = fn(spark, f"{data_root()}/odd")
     assert df.count() == df.select(*key).distinct().count() > 0
+
+
+def test_price_quantiles_within_rank_tolerance(spark, tmp_path):
+    data = f"{data_root()}/sf0.01"
+    got = {r.version: r for r in crawl.approx_price_quantiles(spark, data).collect()}
+    report = crawl.car_listing_report(spark, data, str(tmp_path / "r")).where("price IS NOT NULL").toPandas()
+    for version, group in report.groupby(report["version"].fillna("\0")):
+        prices = sorted(group["price"].tolist())
+        n = len(prices)
+        row = got[None if version == "\0" else version]
+        assert row.adverts == n
+        slack = max(1, int(0.01 * n))
+        for q, value in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [i for i, p in enumerate(prices) if p == value]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1, (version, q, value)
+
+
+def test_ad_links_resolve_relative_and_keep_repeats(spark, monkeypatch):
+    html = ("<ul><li><a class='ad-link' href='/ad/1'>a</a><a class='ad-link' href='ad/2'>b</a>"
+            "<a class='ad-link' href='https://autos.example/ad/3'>c</a><a class='ad-link' href='/ad/1'>d</a>"
+            "<a class='nav' href='/search?page=2'>next</a></ul>")
+    df = _pages(spark, [(9, "https://autos.example/search?page=1", "autos.example", T0, 200, html)])
+    monkeypatch.setattr(crawl, "pages", lambda spark, data_dir: df)
+    got = [(r.position, r.href, r.link) for r in crawl.ad_links(spark, "unused").orderBy("position").collect()]
+    assert got == [(0, "/ad/1", "https://autos.example/ad/1"), (1, "ad/2", "https://autos.example/ad/2"),
+                   (2, "https://autos.example/ad/3", "https://autos.example/ad/3"),
+                   (3, "/ad/1", "https://autos.example/ad/1")]
