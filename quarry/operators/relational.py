@@ -26,8 +26,14 @@ def _keys(key: str | list[str]) -> list[str]:
 
 
 def _facts(facts: DataFrame, key: str | list[str], where: Column | None) -> DataFrame:
+    """The distinct matching keys of the facts.
+
+    De-duplicating first (a partial aggregate in every task) turns a hot key -- one
+    client holding a large share of all facts -- into a single row before the join,
+    and the join reuses the aggregate's hash partitioning, so it costs no extra shuffle.
+    """
     f = facts if where is None else facts.where(where)
-    return f.select(*_keys(key))
+    return f.select(*_keys(key)).distinct()
 
 
 def entities_with_any(entities: DataFrame, facts: DataFrame, key: str | list[str],
@@ -84,7 +90,7 @@ def relational_division(entities: DataFrame, facts: DataFrame, required: DataFra
 
 def find_orphans(parent: DataFrame, child: DataFrame, key: str | list[str]) -> DataFrame:
     """Parent rows with no child row: LEFT JOIN ... IS NULL written as an anti join."""
-    return parent.join(child.select(*_keys(key)), _keys(key), "left_anti")
+    return parent.join(_facts(child, key, None), _keys(key), "left_anti")
 
 
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str | list[str]]],
