@@ -16,6 +16,7 @@ in TANE, Huhtala et al., 1999), so most subsets are never computed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -123,8 +124,14 @@ def attribute_closure_frame(df: DataFrame, attrs: list[str]) -> DataFrame:
     return stacked.where("_in").select("attribute")
 
 
+def _in_parallel(fn, chunks: list, workers: int = 4) -> list:
+    """Run independent batches as concurrent Spark jobs (results in input order)."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, chunks))
+
+
 def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
-                 batch: int = 32) -> list[tuple[tuple[str, ...], str]]:
+                 batch: int = 16) -> list[tuple[tuple[str, ...], str]]:
     """Every ``(L, A)`` with ``1 <= |L| <= max_lhs`` and ``A`` not in ``L`` such that L -> A.
 
     Non-minimal dependencies are included. Repeated rows make no difference, so rows
@@ -143,11 +150,10 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
             det[side] = implied - set(side)
             needed[side] = {c for c in cols if c not in side and c not in implied}
         todo = [s for s in level if needed[s]]
-        for i in range(0, len(todo), batch):
-            chunk = todo[i:i + batch]
-            found = _determined(distinct_rows, cols, chunk, needed)
-            for side in chunk:
-                det[side] |= found[side]
+        chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
+        for found in _in_parallel(lambda chunk: _determined(distinct_rows, cols, chunk, needed), chunks):
+            for side, targets in found.items():
+                det[side] |= targets
     return [(side, a) for side in det for a in cols if a in det[side]]
 
 
@@ -171,7 +177,7 @@ def _superkey_flags(distinct_rows: DataFrame, cols: list[str], sides: list[tuple
     return {s: by_gid.get(_grouping_id(cols, s), True) for s in sides}
 
 
-def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4, batch: int = 32
+def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4, batch: int = 16
                 ) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
     """Level-wise key search over distinct rows: ``(superkeys, candidate_keys)`` up to ``max_size``.
 
@@ -187,9 +193,10 @@ def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4,
         implied = [s for s in level if any(set(m) <= set(s) for m in minimal)]
         todo = [s for s in level if s not in implied]
         superkeys.extend(implied)
-        for i in range(0, len(todo), batch):
-            flags = _superkey_flags(distinct_rows, cols, todo[i:i + batch])
-            for side in todo[i:i + batch]:
+        chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
+        for chunk, flags in zip(chunks, _in_parallel(
+                lambda chunk: _superkey_flags(distinct_rows, cols, chunk), chunks)):
+            for side in chunk:
                 if flags.get(side, True):  # an empty table: every set identifies its rows
                     minimal.append(side)
                     superkeys.append(side)
