@@ -7,7 +7,7 @@ ever holds one file's or one word's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,3 +148,27 @@ def approx_vocabulary_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per file (HyperLogLog++, about 1% relative error)."""
     lines = corpus_lines(spark, data_dir).select("file_name", "line")
     return tx.approx_distinct_words(lines, "line", by=["file_name"], rsd=0.01)
+
+
+TOP_WORDS_PER_FILE_SQL = """
+SELECT file_name, rank::INTEGER AS rank, word, count FROM (
+  SELECT file_name, word, count, row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word) AS rank
+  FROM (SELECT file_name, word, count(*)::BIGINT AS count FROM (
+          SELECT file_name, unnest(string_split_regex(lower(line), '[ \\t\\n\\r\\x0b\\x0c]+')) AS word
+          FROM text_lines) WHERE word <> '' GROUP BY file_name, word))
+WHERE rank <= 10
+"""
+
+
+def top_words_per_file(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every corpus file, ties by word, ranked from 1.
+
+    Words are counted per file first (a partial aggregate), so the ranking window sees
+    one row per distinct word of a file, however many lines the file has.
+    """
+    lines = corpus_lines(spark, data_dir).select("file_name", "line")
+    counts = (tx.tokens(lines, "line", keep=["file_name"]).groupBy("file_name", "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    w = Window.partitionBy("file_name").orderBy(F.col("count").desc(), F.col("word").asc())
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("file_name", "rank", "word", "count"))

@@ -67,6 +67,7 @@ def test_approx_vocabulary_close_to_exact(spark, sf_mid):
     ("index", corpus.word_inverted_index, corpus.WORD_INVERTED_INDEX_SQL),
     ("chars", corpus.character_frequencies, corpus.CHARACTER_FREQUENCIES_SQL),
     ("lengths", corpus.token_length_profile, corpus.TOKEN_LENGTH_PROFILE_SQL),
+    ("top_per_file", corpus.top_words_per_file, corpus.TOP_WORDS_PER_FILE_SQL),
 ])
 def test_corpus_against_sql(spark, sf_mid, name, fn, sql):
     got = to_pandas(fn(spark, sf_mid))
