@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.llm import mixing, secret_scan, spans
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.url_reputation import judge_urls
 from quarry.sources.readers import read_table
 
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document; the digest covers the known forms."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.character_ratios(secret_scan.labelled_tokens(docs)))
+    known = F.filter("secrets", lambda s: s["rank"] < 3)
+    return found.select(
+        "doc_id", *[spans.count(F.col("secrets"), k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(spans.listed(known, by_place=True), 256).alias("base_sha256"), spans.listed(F.col("secrets"), by_place=True).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its url."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words to take from every document so that sources meet their weights."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = mixing.cut_lineage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
