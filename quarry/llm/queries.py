@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, secret_scan, spans
+from quarry.llm import language, mixing, personal_data, secret_scan, spans, toxicity
+from quarry.llm.decontamination import contaminated
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.url_reputation import judge_urls
 from quarry.sources.readers import read_table
@@ -38,3 +39,36 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sized = mixing.cut_lineage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _held_out() -> Column:
+    """A third of the documents, by a checksum of doc_id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify(docs, language.fit(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled ones outside the held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    terms = toxicity.learn_terms(docs, labels.where(~_held_out()))
+    return toxicity.score_toxicity(docs, terms).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and where."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; the digest covers the known forms."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["rank"] < 4)
+    return found.select(
+        "doc_id", *[spans.count(F.col("spans"), k).alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(spans.listed(known, by_place=False), 256).alias("base_sha256"), spans.listed(F.col("spans"), by_place=False).alias("spans"))

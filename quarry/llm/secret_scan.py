@@ -16,27 +16,27 @@ from quarry.llm import spans
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
-HEX = r"[0-9a-f]{24,}"
-TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 _CODES = 128
 
 
 def known_secrets(text: Column) -> Column:
     """Spans of assigned values of 6 characters or more, access keys and long hexadecimal strings."""
-    assigned = F.filter(spans.find(text, ASSIGN, "assign", 0),
+    assigned = F.filter(spans.find(text, ASSIGN, "assign", 0, hints=(":", "=")),
                         lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
-    return F.concat(assigned, spans.find(text, ACCESS, "access", 1, hint="AKIA"), spans.find(text, HEX, "hex", 2))
+    return F.concat(assigned, spans.find(text, ACCESS, "access", 1, hints=("AKIA",)), spans.find(text, HEX, "hex", 2))
 
 
-def labelled_tokens(docs: DataFrame, sample: int = 20_000) -> DataFrame:
+def labelled_tokens(docs: DataFrame, sample: int = 5_000) -> DataFrame:
     """``(token, random)`` from about ``sample`` documents: values of known secrets, and all other long tokens."""
     share = max(1, docs.count())
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) < sample).select(F.coalesce("text", F.lit("")).alias("text"))
-    known = some.withColumn("known", known_secrets(F.col("text")))
-    secret = known.select(F.explode("known").alias("s")).select(
-        F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value")).alias("token"), F.lit(True).alias("random"))
-    plain = known.select(F.explode(spans.apart_from(spans.find(F.col("text"), TOKEN, "token", 3), F.col("known"))).alias("s"))
-    return secret.union(plain.select("s.value", F.lit(False)))
+    known = some.select(known_secrets(F.col("text")).alias("known"), spans.find(F.col("text"), TOKEN, "token", 3).alias("long"))
+    value = lambda s: F.when(s["kind"] == "assign", F.regexp_extract(s["value"], ASSIGN, 2)).otherwise(s["value"])
+    secret = F.transform("known", lambda s: F.struct(value(s).alias("token"), F.lit(True).alias("random")))
+    plain = F.transform(spans.apart_from(F.col("long"), F.col("known")), lambda s: F.struct(s["value"].alias("token"), F.lit(False).alias("random")))
+    return known.select(F.explode(F.concat(secret, plain)).alias("t")).select("t.*")
 
 
 def character_ratios(tokens: DataFrame) -> list[float]:

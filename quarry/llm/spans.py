@@ -6,6 +6,9 @@ exclusive. ``rank`` orders the kinds. Everything stays in Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,16 +20,16 @@ def none() -> Column:
     return F.array().cast(NO_SPANS)
 
 
-def find(text: Column, pattern: str | Column, kind: str, rank: int, hint: str | None = None) -> Column:
-    """Leftmost non-overlapping matches of a pattern. ``hint`` is a string that every match holds.
+def find(text: Column, pattern: str | Column, kind: str, rank: int, hints: tuple[str, ...] = ()) -> Column:
+    """Leftmost non-overlapping matches of a pattern. Every match holds one of ``hints``, if any.
 
     The pieces between matches and the matches themselves, laid end to end, give all places.
     The pattern must not match an empty string.
     """
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
     found = F.regexp_extract_all(text, regex, F.lit(0))
-    if hint is not None:
-        found = F.when(F.contains(text, F.lit(hint)), found)
+    if hints:
+        found = F.when(reduce(or_, (F.contains(text, F.lit(h)) for h in hints)), found)
     start = F.struct(F.lit(0).alias("at"), none().alias("spans"))
 
     def step(acc: Column, pair: Column) -> Column:
