@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm import language, mixing, personal_data, secret_scan, spans, toxicity
 from quarry.llm.decontamination import contaminated
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.url_reputation import judge_urls
 from quarry.sources.readers import read_table
 
@@ -72,3 +73,9 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[spans.count(F.col("spans"), k).alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(spans.listed(known, by_place=False), 256).alias("base_sha256"), spans.listed(F.col("spans"), by_place=False).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
