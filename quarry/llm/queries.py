@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm import language, mixing, personal_data, secret_scan, spans, toxicity
 from quarry.llm.decontamination import contaminated
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.near_vectors import near_vectors
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.url_reputation import judge_urls
 from quarry.sources.readers import read_table
@@ -79,3 +80,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that stand earlier in the corpus."""
     found = remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
