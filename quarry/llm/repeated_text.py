@@ -28,7 +28,9 @@ from quarry.session import cut_lineage
 
 GRAM = 24
 #: Phrases of one trigger that a single task may hold; more are compared string by string.
-CROWD = 20_000
+CROWD = 10_000
+#: Phrases whose strings are put in order at a time.
+SLICE = 2_000
 _PLACE = np.uint64((1 << 22) - 1)
 
 
@@ -118,9 +120,12 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     suffixes = cut_lineage(docs.join(wanted, "doc_id").mapInPandas(contents, "trigger int, crowded boolean, doc_id long, first int, content binary"))
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["doc_id", "first", "content"]), *batches])
-        if len(rows):
-            strings, doc, start = strings_of(rows, length)
+        rows = pd.concat([pd.DataFrame(columns=["trigger", "doc_id", "first", "content"]), *batches]).sort_values("trigger", kind="stable")
+        # Equal strings share a trigger, so the slice is ordered a few triggers at a time.
+        heads = np.flatnonzero(~rows["trigger"].duplicated().to_numpy())
+        cuts = heads[np.flatnonzero(np.diff(heads // SLICE, prepend=-1))]
+        for low, high in zip(cuts, [*cuts[1:], len(rows)]):
+            strings, doc, start = strings_of(rows.iloc[low:high], length)
             later = np.ones(len(strings), bool)
             later[np.unique(strings, return_index=True)[1]] = False
             yield _as_runs(doc[later], start[later])
@@ -133,7 +138,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     runs = "doc_id long, first int, last int"
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = suffixes.where("not crowded").select("trigger", "doc_id", "first", "content").repartition(parts, "trigger").drop("trigger").mapInPandas(order, runs)
+    few = suffixes.where("not crowded").select("trigger", "doc_id", "first", "content").repartition(parts, "trigger").mapInPandas(order, runs)
     many = suffixes.where("crowded").select("doc_id", "first", "content").mapInPandas(spread, "name binary, doc_id long, start int")
     earliest = many.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("e"))
     later = many.join(earliest, "name").where("struct(doc_id, start) != e").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
