@@ -46,9 +46,11 @@ def ngrams(text: str) -> np.ndarray:
 
 def codewords(n: int) -> np.ndarray:
     """An n x bits matrix of +1 and -1: all splits for up to 5 languages, else rows of a Hadamard matrix."""
+    if n < 2:
+        return np.ones((n, 1), dtype=int)
     if n <= 5:
         splits = [[1] + [1 if bits >> i & 1 else -1 for i in range(n - 1)] for bits in range(2 ** (n - 1) - 1)]
-        return np.array(splits or [[1] * max(n, 1)]).T[:n]
+        return np.array(splits).T
     order = np.ones((1, 1), dtype=int)
     while len(order) < 2 * n:
         order = np.block([[order, order], [order, -order]])

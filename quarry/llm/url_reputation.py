@@ -43,13 +43,14 @@ def ruled(host: Column, path: Column, rules: Rules) -> Column:
 def host_reputation(outcomes: DataFrame, hosts: DataFrame, bound: float = 1.645) -> DataFrame:
     """``(host, bad_share, lower)`` for each row of ``hosts(host)`` from ``outcomes(host, bad)``.
 
-    ``bad`` is 1 or 0. A host, domain or suffix without outcomes takes over what is above it.
+    ``bad`` is 1 or 0. A host or domain without outcomes takes over what is
+    known above it; a suffix without any is even, and so never blocked.
     """
     counted = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("k"))
     rows = hosts.join(counted, "host", "left").fillna(0, ["n", "k"])
     rows = cut_lineage(rows.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
-    above = rows.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"))
-    level = rows.select("suffix").distinct().join(F.broadcast(above)).withColumn("weight", F.lit(1e9))  # one row meets each suffix
+    # Above the suffix nothing is known: good and bad are equally likely.
+    level = rows.select("suffix").distinct().select("suffix", F.lit(0.5).alias("mean"), F.lit(2.0).alias("weight"))
     for name, parent in zip(_LEVELS, (None, "suffix", "domain")):
         counts = rows.groupBy(*([parent] if parent else []), name).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         counts = counts.join(level, parent or name)
