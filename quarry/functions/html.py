@@ -177,16 +177,23 @@ def extract_elements(html: str | Column, rules: list[Select] | tuple[Select, ...
     def _extract(pages: pd.Series) -> pd.Series:
         return pages.map(lambda page: parse_elements(page, frozen))
 
-    return _extract(F.col(html) if isinstance(html, str) else html)
+    # Not deterministic to Spark, which then never copies the parser into a filter.
+    return _extract.asNondeterministic()(F.col(html) if isinstance(html, str) else html)
+
+
+def _joined(base: str | None, ref: str | None) -> str | None:
+    try:
+        return None if base is None or ref is None else urljoin(base, ref)
+    except ValueError:  # such as "http://[bad"
+        return None
 
 
 @F.pandas_udf(T.StringType())
 def _resolve(base: pd.Series, ref: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None or r is None else urljoin(b, r) for b, r in zip(base, ref)],
-                     dtype=object)
+    return pd.Series([_joined(b, r) for b, r in zip(base, ref)], dtype=object)
 
 
 def resolve_url(base: str | Column, ref: str | Column) -> Column:
-    """Resolve a (possibly relative) reference against a base URL by RFC 3986 rules."""
+    """Resolve a (possibly relative) reference against a base URL by RFC 3986 rules; NULL if malformed."""
     return _resolve(F.col(base) if isinstance(base, str) else base,
                     F.col(ref) if isinstance(ref, str) else ref)

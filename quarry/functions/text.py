@@ -50,7 +50,7 @@ def space_tokens(c: str | Column, dialect: str) -> Column:
     if dialect == "space":
         return F.filter(F.split(line, " ", -1), lambda t: t != F.lit(""))
     if dialect == "space_leading":
-        stripped = F.regexp_replace(line, " +$", "")
+        stripped = F.regexp_replace(line, r" +\z", "")
         return (F.when(line == F.lit(""), F.array(F.lit("")))
                 .when(stripped == F.lit(""), F.array().cast("array<string>"))
                 .otherwise(F.split(stripped, " ", -1)))

@@ -47,14 +47,15 @@ def entities_with_none(entities: DataFrame, facts: DataFrame, key: str,
     """Entities with no matching fact, including entities with no facts at all.
 
     With ``null_aware`` the SQL ``NOT IN`` rule applies: one NULL key among the facts
-    empties the result (a NULL might equal anything). That test is a scalar ``EXISTS``
+    empties the result (a NULL might equal anything), and an entity with a NULL key
+    stays only if there are no facts. That test is a scalar ``EXISTS``
     subquery, evaluated once.
     """
     keys = _facts(facts, key, where)
     out = entities.join(keys.where(F.col(key).isNotNull()), [key], "left_anti")
     if null_aware:
         has_null = keys.where(F.col(key).isNull()).limit(1)
-        out = out.where(~has_null.exists() & F.col(key).isNotNull())
+        out = out.where(~has_null.exists() & (F.col(key).isNotNull() | ~keys.limit(1).exists()))
     return out
 
 

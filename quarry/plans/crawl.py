@@ -244,7 +244,7 @@ def brand_average_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     per_page = shop.select("page_id").join(brand, ["page_id"], "left").join(badges, ["page_id"], "left")
     return per_page.groupBy("brand").agg(
         F.count("n").alias("badges"),
-        F.coalesce(round_half_up(F.avg(F.col("n").cast("decimal(20,0)")), 2), F.lit(0.0)).alias("avg_discount"))
+        F.coalesce(round_half_up(F.sum(F.col("n").cast("decimal(18,0)")).cast("decimal(20,0)") / F.count("n").cast("decimal(12,0)"), 2), F.lit(0.0)).alias("avg_discount"))
 
 
 QUOTE_RULES = [Select("h1", cls="company"), Select("span", cls="last"), Select("span", cls="change"),

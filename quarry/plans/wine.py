@@ -366,9 +366,9 @@ def _live_views(spark: SparkSession, prefix: str) -> dict[str, str]:
              "buying": f"{prefix}_buying_clients"}
     tb.create_view(spark, names["good"], f"SELECT * FROM {prefix}_clients WHERE type IN ({good})")
     tb.create_view(spark, names["idle"], f"SELECT * FROM {prefix}_clients c LEFT ANTI JOIN "
-                                         f"{prefix}_orders o ON c.nb = o.nb")
+                                         f"(SELECT DISTINCT nb FROM {prefix}_orders) o ON c.nb = o.nb")
     tb.create_view(spark, names["buying"], f"SELECT * FROM {prefix}_clients c LEFT SEMI JOIN "
-                                           f"{prefix}_orders o ON c.nb = o.nb")
+                                           f"(SELECT DISTINCT nb FROM {prefix}_orders) o ON c.nb = o.nb")
     return names
 
 

@@ -75,5 +75,6 @@ def advert_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def listing_stream_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the crawl table's files into the advert table and return the final table."""
     base = work_dir or run_dir(spark, "listing_stream")
-    run_listing_stream(spark, data_dir, data_dir, f"{base}/table", f"{base}/checkpoint", glob="crawl_pages.parquet")
+    # A pattern, since the table may be one file or a folder; all files make one batch, so the table is written once.
+    run_listing_stream(spark, f"{data_dir}/crawl_pages.parque[t]", data_dir, f"{base}/table", f"{base}/checkpoint", files_per_batch=100_000)
     return advert_table(spark, f"{base}/table")

@@ -48,5 +48,6 @@ def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the corpus table's files through the running counter and return the final counts."""
     base = work_dir or run_dir(spark, "word_count_stream")
-    run_word_count_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint", glob="text_lines.parquet")
+    # A pattern, since the table may be one file or a folder of files.
+    run_word_count_stream(spark, f"{data_dir}/text_lines.parque[t]", f"{base}/table", f"{base}/checkpoint")
     return current_counts(spark, f"{base}/table")
