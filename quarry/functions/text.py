@@ -28,12 +28,17 @@ def collapse_ws(c: str | Column) -> Column:
     return F.regexp_replace(strip_ws(c), WHITESPACE_RUN, " ")
 
 
+def lower_each(c: str | Column) -> Column:
+    """Lower-case character by character: a capital sigma gives the same letter wherever it stands."""
+    return F.lower(F.translate(_col(c), "Σ", "σ"))
+
+
 def whitespace_tokens(c: str | Column, lower: bool = True) -> Column:
     """Split on runs of Unicode white space, drop empty tokens, optionally lower-case.
 
     Punctuation stays attached and tokens are otherwise opaque (backslashes kept).
     """
-    text = F.lower(_col(c)) if lower else _col(c)
+    text = lower_each(c) if lower else _col(c)
     return F.filter(F.split(text, WHITESPACE_RUN, -1), lambda t: t != F.lit(""))
 
 
@@ -55,7 +60,7 @@ def space_tokens(c: str | Column, dialect: str) -> Column:
                 .when(stripped == F.lit(""), F.array().cast("array<string>"))
                 .otherwise(F.split(stripped, " ", -1)))
     if dialect == "space_all":
-        return F.split(F.lower(line), " ", -1)
+        return F.split(lower_each(line), " ", -1)
     if dialect == "whitespace":
         return whitespace_tokens(line)
     raise ValueError(f"unknown dialect {dialect!r}; expected one of {WORD_DIALECTS}")
@@ -64,8 +69,3 @@ def space_tokens(c: str | Column, dialect: str) -> Column:
 def code_points(c: str | Column) -> Column:
     """The characters of a string, one array element per Unicode code point."""
     return F.regexp_extract_all(_col(c), F.lit(r"(?s)."), 0)
-
-
-def word_tokens(c: str | Column, pattern: str = r"[^A-Za-z0-9_]+") -> Column:
-    """Lower-case and split on ``pattern`` (ASCII non-word characters by default), no empties."""
-    return F.filter(F.split(F.lower(_col(c)), pattern, -1), lambda t: t != F.lit(""))

@@ -48,18 +48,6 @@ def value_counts(df: DataFrame, cols: list[str], where: Column | None = None,
     return out
 
 
-def grouped_totals(df: DataFrame, keys: list[str], measures: dict[str, str],
-                   where: Column | None = None) -> DataFrame:
-    """Sums per group: ``measures`` maps output name to input column; NULLs are ignored."""
-    src = df if where is None else df.where(where)
-    return src.groupBy(*keys).agg(*[F.sum(c).alias(out) for out, c in measures.items()])
-
-
-def groups_having(df: DataFrame, keys: list[str], aggregate: Column, condition: Column) -> DataFrame:
-    """Groups whose aggregate meets a condition (SQL HAVING)."""
-    return df.groupBy(*keys).agg(aggregate).where(condition)
-
-
 def round_half_up(col: Column, places: int) -> Column:
     """Round half up on the decimal value (Python's ``round`` would round half to even)."""
     return F.round(col.cast("decimal(38,10)"), places).cast("double")

@@ -11,26 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.casts import int_from_text
 
-
-def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
-                    rename: dict[str, str] | None = None) -> DataFrame:
-    """Select (in the given order), drop columns that leak the outcome, and rename."""
-    out = df.select(*keep) if keep else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    return out
-
-
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true; a NULL predicate drops the row."""
-    return df.where(predicate)
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct value combinations of ``cols``; NULL counts as one value."""
-    return df.select(*cols).distinct()
+#: Up to so many groups, their means are sent to every task and the rows stay where they are.
+BROADCAST_GROUPS = 10_000
 
 
 def cast_columns(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -65,11 +47,6 @@ def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     return df.fillna(defaults)
 
 
-def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with any missing value (in ``cols`` when given)."""
-    return df.dropna(how="any", subset=cols)
-
-
 def replace_sentinels(col: Column, mapping: dict[str, str]) -> Column:
     """Replace whole-value sentinels such as ``nc`` before casting."""
     out = col
@@ -88,15 +65,18 @@ def impute_range_by_group(df: DataFrame, cols: list[str], group: str, lo: float,
 
     Means come from the rows where ``reference`` holds (for instance labelled rows);
     rows whose group has no valid value, or whose group is NULL, fall back to the mean
-    over all reference rows. One aggregate computes every group mean; the per-group
-    table has one row per group and is joined back, the overall means arrive as scalar
-    subqueries.
+    over all reference rows. One aggregate computes every group mean. Means of few
+    groups are broadcast, so that no row is shuffled on a group that may hold most rows.
     """
     ref = df if reference is None else df.where(reference)
     per_group = ref.groupBy(group).agg(*[F.avg(F.when(_valid(c, lo, hi), F.col(c))).alias(f"_g_{c}")
                                          for c in cols])
     overall = ref.agg(*[F.avg(F.when(_valid(c, lo, hi), F.col(c))).alias(c) for c in cols])
-    joined = df.join(per_group.where(F.col(group).isNotNull()), [group], "left")
+    per_group = per_group.where(F.col(group).isNotNull())
+    means = per_group.take(BROADCAST_GROUPS + 1)
+    if len(means) <= BROADCAST_GROUPS:
+        per_group = F.broadcast(df.sparkSession.createDataFrame(means, per_group.schema))
+    joined = df.join(per_group, [group], "left")
     repaired = {}
     for c in cols:
         fallback = overall.select(c).scalar()

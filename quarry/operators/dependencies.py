@@ -40,12 +40,17 @@ def _expanded(df: DataFrame, cols: list[str], sides: list[tuple[str, ...]], carr
     return df.select(F.inline(copies), *carry)
 
 
+def _combined(cols: list[str]) -> F.Column:
+    """The values of several columns as one text that keeps NULL and order apart."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
 def fd_violations(df: DataFrame, fds: list[tuple[list[str], list[str]]]) -> DataFrame:
     """Left-side values that map to several right-side combinations, for each FD.
 
     Output ``(fd, lhs, variants)`` where ``fd`` reads ``a,b->c,d`` and ``lhs`` is the
-    left value as text (a ``,``-joined list for several columns, NULL for NULL).
-    One scan and one shuffle serve every FD.
+    left value as text (a ``,``-joined list for several columns, NULL for NULL). Different
+    values that read alike, such as ``(NULL, 'x')`` and ``('x', NULL)``, stay apart. One scan and one shuffle serve every FD.
     """
     rows = []
     for lhs, rhs in fds:
@@ -53,11 +58,10 @@ def fd_violations(df: DataFrame, fds: list[tuple[list[str], list[str]]]) -> Data
         left = (F.col(lhs[0]).cast("string") if len(lhs) == 1
                 else F.concat_ws(",", *[F.col(c).cast("string") for c in lhs]))
         rows.append(F.struct(F.lit(name).alias("fd"), left.alias("lhs"),
-                             F.to_json(F.struct(*[F.col(c) for c in rhs]),
-                                       {"ignoreNullFields": "false"}).alias("rhs")))
+                             _combined(lhs).alias("key"), _combined(rhs).alias("rhs")))
     exploded = df.select(F.inline(F.array(*rows)))
-    return (exploded.groupBy("fd", "lhs").agg(F.count_distinct("rhs").alias("variants"))
-            .where(F.col("variants") > 1))
+    return (exploded.groupBy("fd", "key", "lhs").agg(F.count_distinct("rhs").alias("variants"))
+            .where(F.col("variants") > 1).drop("key"))
 
 
 _FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp",

@@ -68,18 +68,3 @@ def extract_fact(wide: DataFrame, keys: list[str], measures: list[str], distinct
     """Rows with every key present; ``distinct`` merges identical rows."""
     out = wide.dropna(subset=keys).select(*keys, *measures)
     return out.distinct() if distinct else out
-
-
-def normalize_table(wide: DataFrame, spec: dict[str, dict]) -> dict[str, DataFrame]:
-    """Split a wide table into named tables.
-
-    ``spec`` maps a table name to either ``{"key": k, "attrs": [...]}`` (a dimension) or
-    ``{"keys": [...], "measures": [...], "distinct": bool}`` (a fact).
-    """
-    out = {}
-    for name, s in spec.items():
-        if "key" in s:
-            out[name] = extract_dimension(wide, s["key"], s["attrs"])
-        else:
-            out[name] = extract_fact(wide, s["keys"], s.get("measures", []), s.get("distinct", False))
-    return out

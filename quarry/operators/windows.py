@@ -19,11 +19,12 @@ from quarry.session import cut_lineage
 _IDX_BITS = 33  # monotonically_increasing_id: partition id in the upper bits, row index below
 
 
-def ordered_position(df: DataFrame, group: list[str], order: list[Column], partitions: int | None = None
-                     ) -> DataFrame:
+def ordered_position(df: DataFrame, group: list[str], order: list[Column], partitions: int | None = None,
+                     earliest: str | None = None) -> DataFrame:
     """Add ``_pos`` (0-based position within the group under ``order``) and ``_n`` (group size).
 
-    ``order`` must be a total order within each group. The range-partitioned, numbered
+    ``order`` must be a total order within each group; NULL is a group like any other. With
+    ``earliest``, ``_least`` holds the group's smallest value of that column. The range-partitioned, numbered
     rows are checkpointed once so that both uses below see the same partitioning.
     """
     spark = df.sparkSession
@@ -33,15 +34,19 @@ def ordered_position(df: DataFrame, group: list[str], order: list[Column], parti
               .withColumn("_id", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged.withColumn("_part", F.shiftright("_id", _IDX_BITS))
                          .withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _IDX_BITS) - 1))))
-    blocks = ranged.groupBy("_part", *group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    least = F.min(earliest) if earliest else F.lit(None)
+    blocks = ranged.groupBy("_part", *group).agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_cnt"), least.alias("_least"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
-    blocks = blocks.select("_part", *group, "_first",
+    blocks = blocks.select(F.col("_part").alias("_block"), *[F.col(g).alias(f"_of_{g}") for g in group], "_first",
+                           *([F.min("_least").over(whole).alias("_least")] if earliest else []),
                            F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
                            F.sum("_cnt").over(whole).alias("_n"))
-    joined = ranged.join(blocks, ["_part", *group])
+    same = [F.col("_part") == F.col("_block"), *[F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group]]
+    joined = ranged.join(blocks, same)
     return joined.withColumn("_pos", F.col("_before") + F.col("_row") - F.col("_first")).drop(
-        "_id", "_part", "_row", "_first", "_before")
+        "_id", "_part", "_row", "_first", "_before", "_block", *[f"_of_{g}" for g in group])
 
 
 def completion_curve(df: DataFrame, ts: str, by: list[str], tie: str) -> DataFrame:
@@ -50,11 +55,10 @@ def completion_curve(df: DataFrame, ts: str, by: list[str], tie: str) -> DataFra
     Not ``percent_rank``, which divides by ``n - 1``. Seconds keep microsecond precision.
     """
     timed = df.where(F.col(ts).isNotNull())
-    pos = ordered_position(timed, by, [F.col(ts), F.col(tie)])
-    first = timed.groupBy(*by).agg(F.min(ts).alias("_t0"))
-    micros = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col(ts))
-    return (pos.join(first, by).select(*by, tie, (micros / F.lit(1_000_000.0)).alias("seconds"),
-                                       (F.col("_pos") / F.col("_n")).alias("fraction")))
+    pos = ordered_position(timed, by, [F.col(ts), F.col(tie)], earliest=ts)
+    micros = F.timestamp_diff("MICROSECOND", F.col("_least"), F.col(ts))
+    return pos.select(*by, tie, (micros / F.lit(1_000_000.0)).alias("seconds"),
+                      (F.col("_pos") / F.col("_n")).alias("fraction"))
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep: list[str]) -> DataFrame:
@@ -69,10 +73,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep:
     return (df.groupBy(*keys).agg(best.alias("_best"))
             .select(*keys, *[F.col("_best")[c].alias(c) for c in order],
                     *[F.col("_best")[f"_k_{c}"].alias(c) for c in keep if c not in order]))
-
-
-def sort_rows(df: DataFrame, keys: list[Column], pinned: Column | None = None) -> DataFrame:
-    """Total order on expressions (ascending or descending), optionally with rows where
-    ``pinned`` holds first. A global sort range-partitions the data, so it scales."""
-    order = ([F.when(pinned, F.lit(0)).otherwise(F.lit(1))] if pinned is not None else []) + keys
-    return df.orderBy(*order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import lower_each
 from quarry.operators import text as tx
 from quarry.session import job_dir
 from quarry.sources import read_table, write_key_value_text
@@ -102,7 +103,7 @@ GROUP BY lower(word)
 def case_folded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-sensitive ``space`` dialect counts folded onto lower-cased words by summing."""
     exact = tx.word_count(corpus_lines(spark, data_dir).select("line"), "line", "space")
-    return tx.merge_counts(exact, F.lower("word"))
+    return tx.merge_counts(exact, lower_each("word"))
 
 
 WORD_INVERTED_INDEX_SQL = """

@@ -71,6 +71,12 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written the folder ``path`` to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, naming one in the workspace if unset."""
     current = spark.sparkContext.getCheckpointDir()

@@ -12,7 +12,6 @@ checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators.windows import latest_per_key
 from quarry.plans import crawl

@@ -82,6 +82,29 @@ def test_one_vs_rest_resumes_and_writes_submission(spark, sf_small, tmp_path):
     assert sub.columns == ["id", "cover_type"] and sub.count() == len(rows)
 
 
+def test_one_vs_rest_goes_on_after_a_stop(spark, sf_small, tmp_path, monkeypatch):
+    fitted = []
+    build = cover.ml.boosted_binary
+
+    def stops_at_the_fourth(*settings):
+        fitted.append(settings)
+        if len(fitted) == 4:
+            raise RuntimeError("stopped")
+        return build(*settings)
+
+    monkeypatch.setattr(cover.ml, "boosted_binary", stops_at_the_fourth)
+    run = lambda: cover.train_cover_one_vs_rest_boosting(spark, sf_small, str(tmp_path), rounds=1, max_depth=2, parallelism=1)
+    with pytest.raises(RuntimeError):
+        run()
+    before = len(fitted)
+    done = len(list(tmp_path.glob("restart/*/*/prob*/_SUCCESS")))
+    run()
+    assert done >= 3 and len(fitted) - before == 7 - done
+    before = len(fitted)
+    run()  # a finished run is not used again
+    assert len(fitted) - before == 7
+
+
 def test_tree_grid_has_one_best_row(spark, sf_small, tmp_path):
     rows = cover.tune_cover_tree_cv(spark, sf_small, str(tmp_path / "cv"), folds=2).collect()
     assert len(rows) == 18 and len({(r.max_depth, r.impurity, r.max_bins) for r in rows}) == 18

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.functions.html import resolve_url
-from quarry.functions.text import space_tokens
+from quarry.functions.text import space_tokens, whitespace_tokens
+from quarry.operators.dependencies import fd_violations
 from quarry.operators.features import count_vectorize, duration_features
 from quarry.operators.relational import entities_with_none
-from quarry.plans import corpus
+from quarry.operators.windows import completion_curve
+from quarry.plans import api, corpus
 from quarry.streaming.word_counts import word_count_stream
 
 
@@ -45,3 +47,29 @@ def test_stream_reads_a_folder_of_files(spark, sf_small, tmp_path):
     want = {(r["word"], r["count"]) for r in corpus.distributed_word_count(spark, str(tmp_path)).collect()}
     got = {(r["word"], r["count"]) for r in word_count_stream(spark, str(tmp_path), f"{tmp_path}/work").collect()}
     assert got == want and got
+
+
+def test_capital_sigma_at_a_word_end(spark):
+    row = spark.createDataFrame([("ΟΔΟΣ Σ",)], "t string").select(whitespace_tokens("t")).first()
+    assert row[0] == ["οδοσ", "σ"]
+
+
+def test_several_left_columns_keep_null_apart(spark):
+    rows = spark.createDataFrame([("x", None, 1), (None, "x", 2), ("a", "b", 1), ("a", "b", 2)], "p string, q string, v int")
+    assert [tuple(r) for r in fd_violations(rows, [(["p", "q"], ["v"])]).collect()] == [("p,q->v", "a,b", 2)]
+
+
+def test_completion_of_a_null_group(spark):
+    rows = spark.createDataFrame([(None, 1, 10), (None, 2, 12), ("s", 3, 5)], "g string, id int, t int").withColumn("t", F.timestamp_seconds("t"))
+    got = {tuple(r) for r in completion_curve(rows, "t", ["g"], "id").collect()}
+    assert got == {(None, 1, 0.0, 0.0), (None, 2, 2.0, 0.5), ("s", 3, 0.0, 0.0)}
+
+
+def test_only_whole_json_of_the_right_shape_is_valid(spark):
+    # Bodies made up for the test.
+    good = [("repos", "[]"), ("repos", ' [{"id": 1, "x": [null]}] \n'), ("library", '{"records": []}'), ("library", '{"n": 1, "records": [{"a": {"b": 2}}]}')]
+    bad = [("repos", b) for b in ("", "null", "{}", "[1]", "[null]", "[{'id':1}]", '[{"id":NaN}]', '[{"id":1}] x', '[{"id":1}]]', "[],[]", '[{"id":1}')]
+    bad += [("library", b) for b in ("[]", "{}", '{"records": 1}', '{"records": null}', '{"records": []} []', '{"records": [}')] + [("other", "[]")]
+    rows = spark.createDataFrame([(s, 200, b) for s, b in good + bad], "source string, http_status int, body string")
+    reasons = {(r["source"], r["body"]): r["reason"] for r in api.with_reason(rows).collect()}
+    assert reasons == {**dict.fromkeys(good), **dict.fromkeys(bad, "malformed")}
