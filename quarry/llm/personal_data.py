@@ -22,6 +22,8 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
+#: Up to so many revealing words are looked up where the texts are; more are joined by word.
+MOST_LISTED = 10_000
 
 
 def _digits(value: Column) -> Column:
@@ -50,6 +52,11 @@ def personal_data(text: Column) -> Column:
     return F.concat(spans.find(text, EMAIL, "email", 0, hints=("@",)), ip, card, phone)
 
 
+def _words(text: str) -> Column:
+    """Distinct lower-cased runs of letters and digits."""
+    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+
+
 def _surroundings(text: Column, found: Column, reach: int) -> Column:
     """For each span its value and the distinct words in ``reach`` characters on both sides."""
     def around(s: Column) -> Column:
@@ -76,7 +83,7 @@ def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contex
     pairs = cut_lineage(pairs.groupBy("value", "value_n", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts))
     if pairs.isEmpty():
         return pairs.select("term")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
+    words = docs.select(F.explode(_words("text")).alias("term"))
     frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n"))
     left = -F.ln(F.least(F.col("both") / F.col("n"), F.lit(1.0)))
     return pairs.join(frequency, "term").where(left <= -doubt * F.ln(F.col("value_n") / total)).select("term").distinct()
@@ -94,11 +101,15 @@ def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
     terms = cut_lineage(revealing_terms(found.select(F.explode("near").alias("s")).select("s.*"), texts))
     if terms.isEmpty():
         return found.select("doc_id", "spans")
-    # Texts meet the terms by word; only those that hold one are searched for its places.
-    words = texts.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    held = words.join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    # Only texts that hold a term are searched for its places.
+    listed = [row["term"] for row in terms.take(MOST_LISTED + 1)]
+    if len(listed) <= MOST_LISTED:
+        held = texts.withColumn("terms", F.filter(_words("text"), lambda word: word.isin(listed)))
+    else:
+        by_id = (texts.select(F.col("doc_id").alias("id"), F.explode(_words("text")).alias("term")).join(terms, "term")
+                 .groupBy("id").agg(F.collect_set("term").alias("terms")))
+        held = texts.join(by_id, F.col("doc_id").eqNullSafe(F.col("id")), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    base = personal_data(F.col("text"))
-    both = texts.join(held, "doc_id", "left").withColumn("spans", base)
-    more = F.when(F.col("terms").isNotNull(), spans.apart_from(spans.find(F.col("text"), pattern, "term", 4), F.col("spans"))).otherwise(spans.none())
+    both = held.withColumn("spans", personal_data(F.col("text")))
+    more = F.when(F.size("terms") > 0, spans.apart_from(spans.find(F.col("text"), pattern, "term", 4), F.col("spans"))).otherwise(spans.none())
     return both.select("doc_id", F.concat("spans", more).alias("spans"))
