@@ -53,8 +53,8 @@ def personal_data(text: Column) -> Column:
 
 
 def _words(text: str) -> Column:
-    """Distinct lower-cased runs of letters and digits."""
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    """Lower-cased runs of letters and digits."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
 def _surroundings(text: Column, found: Column, reach: int) -> Column:
@@ -83,7 +83,7 @@ def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contex
     pairs = cut_lineage(pairs.groupBy("value", "value_n", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts))
     if pairs.isEmpty():
         return pairs.select("term")
-    words = docs.select(F.explode(_words("text")).alias("term"))
+    words = docs.select(F.explode(F.array_distinct(_words("text"))).alias("term"))
     frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n"))
     left = -F.ln(F.least(F.col("both") / F.col("n"), F.lit(1.0)))
     return pairs.join(frequency, "term").where(left <= -doubt * F.ln(F.col("value_n") / total)).select("term").distinct()
@@ -95,21 +95,23 @@ def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
     Spans of revealing words have the kind ``term``; words inside other spans are not listed again.
     Rows that repeat a doc_id are judged each by its own text.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     found = texts.withColumn("spans", personal_data(F.col("text")))
-    found = cut_lineage(found.select("doc_id", "spans", _surroundings(F.col("text"), F.col("spans"), reach).alias("near")))
+    found = cut_lineage(found.select("doc_id", "mark", "spans", _surroundings(F.col("text"), F.col("spans"), reach).alias("near")))
     terms = cut_lineage(revealing_terms(found.select(F.explode("near").alias("s")).select("s.*"), texts))
     if terms.isEmpty():
         return found.select("doc_id", "spans")
-    # Only texts that hold a term are searched for its places.
+    # Only texts that hold a term are searched for its places; these join the other spans of the row.
+    rows = texts.select(F.col("doc_id").alias("id"), F.col("mark").alias("of"), "text")
     listed = [row["term"] for row in terms.take(MOST_LISTED + 1)]
     if len(listed) <= MOST_LISTED:
-        held = texts.withColumn("terms", F.filter(_words("text"), lambda word: word.isin(listed)))
+        held = rows.withColumn("terms", F.array_distinct(F.filter(_words("text"), lambda word: word.isin(listed)))).where(F.size("terms") > 0)
     else:
-        by_id = (texts.select(F.col("doc_id").alias("id"), F.explode(_words("text")).alias("term")).join(terms, "term")
-                 .groupBy("id").agg(F.collect_set("term").alias("terms")))
-        held = texts.join(by_id, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        by_text = (rows.select("of", F.explode(F.array_distinct(_words("text"))).alias("term")).join(terms, "term")
+                   .groupBy("of").agg(F.collect_set("term").alias("terms")))
+        held = rows.join(by_text, "of")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    both = held.withColumn("spans", personal_data(F.col("text")))
-    more = F.when(F.size("terms") > 0, spans.apart_from(spans.find(F.col("text"), pattern, "term", 4), F.col("spans"))).otherwise(spans.none())
+    places = cut_lineage(held.select("id", "of", spans.find(F.col("text"), pattern, "term", 4).alias("places")).dropDuplicates(["id", "of"]))
+    both = found.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("of")), "left")
+    more = F.coalesce(spans.apart_from(F.col("places"), F.col("spans")), spans.none())
     return both.select("doc_id", F.concat("spans", more).alias("spans"))
