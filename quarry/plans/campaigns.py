@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -244,12 +243,11 @@ def train_campaign_classifier(spark: SparkSession, data_dir: str, out_dir: str |
 
     pipe, stages = ml.text_classifier_pipeline("text", ["country2", "currency2"],
                                                ["days_campaign", "hours_prepa", "goal"], "label")
-    grid = (ParamGridBuilder().addGrid(stages["lr"].regParam, reg_grid or REG_GRID)
-            .addGrid(stages["counts"].minDF, min_df_grid or MIN_DF_GRID).build())
+    text_grid = [{stages["counts"].minDF: n} for n in min_df_grid or MIN_DF_GRID]
+    model_grid = [{stages["lr"].regParam: reg} for reg in reg_grid or REG_GRID]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="f1")
-    tuned = ml.tune_holdout(pipe, grid, train, evaluator, ratio=0.7, seed=SPLIT_SEED, parallelism=8)
-    model = tuned.bestModel
+    model, scores = ml.tune_holdout(pipe, text_grid, model_grid, train, evaluator, ratio=0.7, seed=SPLIT_SEED)
     model.write().overwrite().save(f"{base}/model")
 
     scored = model.transform(test).select(
@@ -262,7 +260,7 @@ def train_campaign_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     f1 = ml.weighted_f1(scored).first()["f1"]
     baseline = ml.majority_f1(scored, "label", majority.select("final_status").scalar()).first()["f1"]
     report = {"weighted_f1": f1, "majority_f1": baseline,
-              "validation_f1": list(tuned.validationMetrics),
+              "validation_f1": scores,
               "best_reg": model.stages[-1].getRegParam(), "best_min_df": model.stages[2].getMinDF()}
     spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(f"{base}/report")
     prepared.unpersist()
