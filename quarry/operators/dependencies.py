@@ -12,6 +12,9 @@ Many left sides are tested in one job: each row is expanded into one copy per le
 side, keyed by ``(side id, struct of that side's columns)``. Batches bound the
 expansion, and the level-wise key search skips supersets of keys already found (as
 in TANE, Huhtala et al., 1999), so most subsets are never computed.
+
+Two rows are enough to refute a dependency or a key. A few thousand rows therefore rule
+out most candidates first; whatever they leave open is decided on all rows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ from pyspark.sql import functions as F
 from quarry.session import cut_lineage
 
 
+#: Rows searched for counterexamples before the whole table is.
+FIRST_LOOK = 5_000
+
+
 def _side_key(cols: list[str], types: dict[str, str], side: tuple[str, ...]) -> F.Column:
     """Struct of all columns with those outside ``side`` set to NULL (types kept)."""
     return F.struct(*[(F.col(c) if c in side else F.lit(None).cast(types[c])).alias(c)
@@ -145,6 +152,7 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
     """
     cols = cols or df.columns
     distinct_rows = cut_lineage(df.select(*cols).distinct())
+    few_rows = cut_lineage(distinct_rows.limit(FIRST_LOOK))
     det: dict[tuple[str, ...], set[str]] = {}
     for size in range(1, max_lhs + 1):
         level = list(combinations(cols, size))
@@ -153,11 +161,13 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
             implied = set().union(*[det.get(sub, set()) for sub in combinations(side, size - 1)]) if size > 1 else set()
             det[side] = implied - set(side)
             needed[side] = {c for c in cols if c not in side and c not in implied}
-        todo = [s for s in level if needed[s]]
-        chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
-        for found in _in_parallel(lambda chunk: _determined(distinct_rows, cols, chunk, needed), chunks):
-            for side, targets in found.items():
-                det[side] |= targets
+        for rows in (few_rows, distinct_rows):
+            todo = [s for s in level if needed[s]]
+            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
+            for found in _in_parallel(lambda chunk: _determined(rows, cols, chunk, needed), chunks):
+                needed |= found
+        for side in level:
+            det[side] |= needed[side]
     return [(side, a) for side in det for a in cols if a in det[side]]
 
 
@@ -190,6 +200,7 @@ def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4,
     """
     cols = cols or df.columns
     distinct_rows = cut_lineage(df.select(*cols).distinct())
+    few_rows = cut_lineage(distinct_rows.limit(FIRST_LOOK))
     minimal: list[tuple[str, ...]] = []
     superkeys: list[tuple[str, ...]] = []
     for size in range(1, min(max_size, len(cols)) + 1):
@@ -197,13 +208,12 @@ def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4,
         implied = [s for s in level if any(set(m) <= set(s) for m in minimal)]
         todo = [s for s in level if s not in implied]
         superkeys.extend(implied)
-        chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
-        for chunk, flags in zip(chunks, _in_parallel(
-                lambda chunk: _superkey_flags(distinct_rows, cols, chunk), chunks)):
-            for side in chunk:
-                if flags.get(side, True):  # an empty table: every set identifies its rows
-                    minimal.append(side)
-                    superkeys.append(side)
+        for rows in (few_rows, distinct_rows):
+            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
+            flags = _in_parallel(lambda chunk: _superkey_flags(rows, cols, chunk), chunks)
+            todo = [side for found in flags for side, unique in found.items() if unique]
+        minimal.extend(todo)
+        superkeys.extend(todo)
     order = {c: i for i, c in enumerate(cols)}
     superkeys.sort(key=lambda s: (len(s), [order[c] for c in s]))
     minimal.sort(key=lambda s: (len(s), [order[c] for c in s]))
