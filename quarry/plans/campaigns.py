@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,13 +86,17 @@ def _casted(raw: DataFrame) -> DataFrame:
     return fe.duration_features(cl.cast_columns(raw, CASTS), "created_at", "launched_at", "deadline")
 
 
-def clean_strict(raw: DataFrame) -> DataFrame:
-    """Strict variant: repaired codes, lower-cased text, durations >= 0 and goal > 0 required."""
+def clean_strict(raw: DataFrame, finished: bool = True) -> DataFrame:
+    """Strict variant: repaired codes, lower-cased text, durations >= 0 and goal > 0 required.
+
+    Keeps campaigns with a known outcome, or with ``finished=False`` those without one.
+    """
     df = _casted(raw).withColumns({
         "country2": cl.repair_shifted_value("country", "currency", "False"),
         "currency2": cl.null_invalid_codes("currency", 3),
     })
-    df = df.where(F.col("final_status").isin(0, 1)
+    known = F.coalesce(F.col("final_status").isin(0, 1), F.lit(False))
+    df = df.where((known if finished else ~known)
                   & (F.col("days_campaign") >= 0) & (F.col("hours_prepa") >= 0) & (F.col("goal") > 0))
     df = df.withColumns({"name": F.lower("name"), "desc": F.lower("desc"), "keywords": F.lower("keywords")})
     df = df.withColumn("text", fe.combine_text(["name", "desc", "keywords"], lower=False, skip_nulls=True))
@@ -265,3 +270,18 @@ def train_campaign_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     spark.createDataFrame([(json.dumps(report),)], "value string").write.mode("overwrite").text(f"{base}/report")
     prepared.unpersist()
     return scored
+
+
+def score_open_campaigns(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Chance of success of every campaign without a known outcome, one row per project.
+
+    ``model_dir`` is a folder that :func:`train_campaign_classifier` wrote; without it, a model
+    is trained on the finished campaigns and saved first. Scores come from the saved model.
+    """
+    base = model_dir or run_dir(spark, "campaign_classifier")
+    if model_dir is None:
+        train_campaign_classifier(spark, data_dir, base).unpersist()
+    model = PipelineModel.load(f"{base}/model")
+    scored = model.transform(clean_strict(raw_campaigns(spark, data_dir), finished=False))
+    chance = scored.groupBy("project_id").agg(F.max(ml.positive_probability("probability")).alias("probability"))
+    return chance.select("project_id", (F.col("probability") > 0.3).cast("int").alias("prediction"), "probability")

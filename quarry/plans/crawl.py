@@ -9,7 +9,7 @@ Parquet scan; only ``(page_id, html)`` is shipped to the HTML parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import digits_number, plain_number
@@ -74,14 +74,36 @@ def page_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     return els.select("page_id", "position", strip_ws("text").alias("text"))
 
 
-def ad_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advert links of search-result pages, with the href as written and resolved."""
-    src = usable(pages(spark, data_dir), AUTOS_SEARCH).select("page_id", "url", "html")
+def search_links(df: DataFrame) -> DataFrame:
+    """``(page_id, url, position, href, link)`` of the advert links on search-result pages."""
+    src = usable(df, AUTOS_SEARCH).select("page_id", "url", "html")
     els = elements(src, [Select("a", cls="ad-link", attr="href")], ["page_id", "url"])
-    return els.select("page_id", "position", F.col("attr").alias("href"),
+    return els.select("page_id", "url", "position", F.col("attr").alias("href"),
                       resolve_url("url", "attr").alias("link"))
 
 
+def ad_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advert links of search-result pages, with the href as written and resolved."""
+    return search_links(pages(spark, data_dir)).drop("url")
+
+
+def adverts_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts that search pages link to but no fetch has stored yet: the next crawl's work list.
+
+    Each link has the number of search pages that list it, the attempts made so far and the
+    status of the latest one.
+    """
+    crawled = pages(spark, data_dir)
+    listed = (search_links(crawled).where(F.col("link").isNotNull()).select("link", "url").distinct()
+              .groupBy("link").agg(F.count(F.lit(1)).alias("search_pages")))
+    stored = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    tried = crawled.groupBy(F.col("url").alias("link")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(stored).alias("_stored"),
+        F.max(F.struct("fetched_at", "page_id", "http_status"))["http_status"].cast("int").alias("last_status"))
+    return (listed.join(tried, ["link"], "left").where(~F.coalesce("_stored", F.lit(False)))
+            .select("link", "search_pages", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_status"))
+
+
 # --- adverts -----------------------------------------------------------------------
 
 def canonical_version(title: Column) -> Column:
@@ -199,6 +221,33 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                     F.col("_q")[1].cast("bigint").alias("p90")))
 
 
+def _price_periods(offers: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge neighbouring offers of equal price, in order of ``first``, within each group of ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    fresh = (~F.lag("price").over(order).eqNullSafe(F.col("price"))).cast("int")
+    numbered = offers.withColumn("_fresh", fresh).withColumn("period", F.sum("_fresh").over(order).cast("int"))
+    return numbered.groupBy(*keys, "period", "price").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("offers").alias("offers"))
+
+
+def advert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged asking price of every advert, with the change from the period before.
+
+    Fetches are merged day by day first, so an advert that is fetched very often is spread over
+    many tasks and only its daily periods meet.
+    """
+    src = advert_pages(pages(spark, data_dir)).select("url", "page_id", "fetched_at", "html")
+    els = elements(src, [Select("div", cls="price")], ["url", "page_id", "fetched_at"])
+    prices = els.groupBy("url", "page_id", "fetched_at").agg(F.min(F.struct("position", "text"))["text"].alias("price"))
+    seen = F.struct("fetched_at", "page_id")
+    offers = prices.select("url", F.to_date("fetched_at").alias("day"), digits_number("price").alias("price"),
+                           seen.alias("first"), seen.alias("last"), F.lit(1).cast("bigint").alias("offers")).where("price is not null")
+    periods = _price_periods(_price_periods(offers, ["url", "day"]).drop("period"), ["url"])
+    before = F.lag("price").over(Window.partitionBy("url").orderBy("period"))
+    return periods.select("url", "period", "price", F.col("first.fetched_at").alias("first_seen"),
+                          F.col("last.fetched_at").alias("last_seen"), "offers", (F.col("price") - before).alias("change"))
+
+
 # --- news, shop, quotes ------------------------------------------------------------
 
 def share_count(text: Column) -> Column:

@@ -13,7 +13,7 @@ partitions of the remaining sort-merge joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from quarry.operators import relational as rel
 from quarry.operators.aggregates import entity_rating
 from quarry.operators import tables as tb
 from quarry.operators.dependencies import fd_violations
+from quarry.functions.text import strip_ws
 from quarry.session import job_dir, run_dir
 from quarry.sources import read_table
 
@@ -494,3 +495,55 @@ def client_bottle_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = sales(spark, data_dir)
     people = clients(sale).select("nb").distinct()
     return entity_rating(people, orders(sale), "nb", "qte", ("bottles", "orders", "mean_bottles"))
+
+
+TWO_PLACES = ("Anan", "Ananmi")
+
+KEYS_OF_CLIENTS_IN_TWO_PLACES_SQL = f"""
+SELECT nb, count(*) FILTER (WHERE lieu = '{TWO_PLACES[0]}')::BIGINT AS occurrences
+FROM wine_sales WHERE nb IS NOT NULL AND nv IS NOT NULL GROUP BY nb
+HAVING bool_or(lieu = '{TWO_PLACES[0]}') AND bool_or(lieu = '{TWO_PLACES[1]}')
+"""
+
+
+def keys_of_clients_in_two_places(spark: SparkSession, data_dir: str, places: tuple[str, str] = TWO_PLACES) -> DataFrame:
+    """Clients who bought in both places, once each, with their number of purchases in the first."""
+    first, second = (F.count_if(F.col("lieu") == place) for place in places)
+    bought = sales(spark, data_dir).dropna(subset=["nb", "nv"]).where(F.col("lieu").isin(*places))
+    counts = bought.groupBy("nb").agg(first.alias("occurrences"), second.alias("_second"))
+    return counts.where("occurrences > 0 and _second > 0").drop("_second")
+
+
+def prevailing(df: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """One row per ``key``: the most frequent value of each attribute that is not NULL, ties to the smallest.
+
+    One aggregate counts the values of all attributes, so a frequent key costs one row for each
+    of its different values.
+    """
+    counts = df.groupingSets([[key, a] for a in attributes], key, *attributes).agg((-F.count(F.lit(1))).alias("_n"))
+    best = [F.min(F.when(F.col(a).isNotNull(), F.struct("_n", a)))[a].alias(a) for a in attributes]
+    return counts.where(F.col(key).isNotNull()).groupBy(key).agg(*best)
+
+
+def sale_date(text: Column) -> Column:
+    """A date written as YYYY-MM-DD or DD/MM/YYYY; anything else, or a day that does not exist, is NULL."""
+    iso = F.regexp_replace(text, "^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1")
+    return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso.try_cast("date"))
+
+
+def repair_wine_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The distinct purchases with one spelling per wine, client and place, written as a clean table.
+
+    Texts are trimmed, vineyards and places upper-cased. What describes a wine, a client or a place
+    takes its prevailing value, so the intended dependencies hold and joins count nothing twice.
+    """
+    text = {c: strip_ws(c) for c in ("cru", "dates", "lieu", "nom", "prenom", "type", "region")}
+    text |= {c: F.upper(text[c]) for c in ("cru", "lieu")}
+    bought = sales(spark, data_dir).dropna(subset=["nb", "nv"]).withColumns(text)
+    rows = bought.select("nb", "nv", sale_date(F.col("dates")).alias("purchase_date"), "lieu", "qte").distinct()
+    for (key,), attributes in SALES_FDS:
+        rows = rows.join(prevailing(bought, key, attributes), [key], "left")
+    path = out_dir or job_dir(spark, "wine_purchases")
+    rows.select("nb", "nom", "prenom", "type", "nv", "cru", "degre", "mill", "purchase_date", "lieu", "region", "qte"
+                ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
