@@ -15,6 +15,7 @@ from quarry.functions.text import lower_each
 from quarry.operators import text as tx
 from quarry.session import job_dir
 from quarry.sources import read_table, write_key_value_text
+from quarry.sources.readers import scan_text_lines
 
 TEXT_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -52,8 +53,8 @@ def distributed_word_count(spark: SparkSession, data_dir: str, out_dir: str | No
     counts = word_counts(spark, data_dir)
     target = out_dir or job_dir(spark, "word_counts_text")
     write_key_value_text(counts, "word", "count", target)
-    back = spark.read.text(target)
-    parts = F.split(F.col("value"), " (?=[0-9]+$)", 2)
+    back = scan_text_lines(spark, target)
+    parts = F.split(F.col("line"), " (?=[0-9]+$)", 2)
     return back.select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
 
 
