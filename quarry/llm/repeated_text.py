@@ -44,6 +44,7 @@ class Hashes:
         return shingles.mix((self.sums[stops] - self.sums[starts]) * _DOWN[starts] + (stops - starts).astype(np.uint64))
 
 
+#: Bytes parsed at a time; places in them must fit ``_PLACE``.
 _MOST = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 _UP, _DOWN = (np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(_MOST, b, np.uint64)))) for b in (np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))))
@@ -51,7 +52,19 @@ _BYTE = shingles.mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """``(gram, phrase, first, last)`` of a document: its strings start from ``first`` to ``last``."""
+    """``(gram, phrase, first, last)`` of a document: its strings start from ``first`` to ``last``.
+
+    A long text is parsed in pieces that overlap by ``length - 1`` bytes, so each string lies whole in
+    one piece. A phrase may end at the edge of a piece; its strings keep their trigger.
+    """
+    step = _MOST - length + 1
+    found = [(gram, phrase, first + at, last + at) for at in range(0, max(1, len(data) - length + 1), step)
+             for gram, phrase, first, last in [_phrases(data[at:at + _MOST], length)]]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The phrases of at most ``_MOST`` bytes."""
     n = len(data) - length + 1
     if n < 1:
         return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
