@@ -72,21 +72,23 @@ def _surroundings(text: Column, found: Column, reach: int) -> Column:
 def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contexts: int = 5) -> DataFrame:
     """``(term)``: words that give away a protected value.
 
-    ``near(value, words)`` holds the surroundings of all values in ``docs(text)``. A word counts if
-    it stands near the same value in ``contexts`` different surroundings, so copies of one text
-    prove nothing. With p the share of documents, it reveals the value when
-    -log p(value | word) is at most ``doubt`` times -log p(value).
+    ``near(value, words, mark)`` holds the surroundings of all values in ``docs(text, mark)``; equal
+    texts have equal marks and count once. A word counts if it stands near the same value in
+    ``contexts`` different surroundings, so copies of one text prove nothing. With p the share of
+    texts, it reveals the value when -log p(value | word) is at most ``doubt`` times -log p(value).
     """
-    total = docs.count()
-    value_in = near.distinct().groupBy("value").agg(F.count("*").alias("value_n")).where(F.col("value_n") >= contexts)
-    pairs = near.distinct().join(value_in, "value").select("value", "value_n", F.explode("words").alias("term"))
-    pairs = cut_lineage(pairs.groupBy("value", "value_n", "term").agg(F.count("*").alias("both")).where(F.col("both") >= contexts))
+    pairs = near.select("value", "words").distinct().select("value", F.explode("words").alias("term"))
+    pairs = cut_lineage(pairs.groupBy("value", "term").agg(F.count("*").alias("times")).where(F.col("times") >= contexts))
     if pairs.isEmpty():
         return pairs.select("term")
-    words = docs.select(F.explode(F.array_distinct(_words("text"))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("n"))
+    total = docs.select("mark").distinct().count()
+    value_in = near.join(pairs.select("value").distinct(), "value").select("value", "mark").distinct().groupBy("value").agg(F.count("*").alias("value_n"))
+    both = (near.select("value", "mark", F.explode("words").alias("term")).join(pairs, ["value", "term"]).distinct()
+            .groupBy("value", "term").agg(F.count("*").alias("both")))
+    words = docs.select("mark", F.explode(F.array_distinct(_words("text"))).alias("term"))
+    frequency = words.join(pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("n"))
     left = -F.ln(F.least(F.col("both") / F.col("n"), F.lit(1.0)))
-    return pairs.join(frequency, "term").where(left <= -doubt * F.ln(F.col("value_n") / total)).select("term").distinct()
+    return both.join(value_in, "value").join(frequency, "term").where(left <= -doubt * F.ln(F.col("value_n") / total)).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
@@ -98,7 +100,7 @@ def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     found = texts.withColumn("spans", personal_data(F.col("text")))
     found = cut_lineage(found.select("doc_id", "mark", "spans", _surroundings(F.col("text"), F.col("spans"), reach).alias("near")))
-    terms = cut_lineage(revealing_terms(found.select(F.explode("near").alias("s")).select("s.*"), texts))
+    terms = cut_lineage(revealing_terms(found.select("mark", F.explode("near").alias("s")).select("s.*", "mark"), texts))
     if terms.isEmpty():
         return found.select("doc_id", "spans")
     # Only texts that hold a term are searched for its places; these join the other spans of the row.
