@@ -69,26 +69,51 @@ def _surroundings(text: Column, found: Column, reach: int) -> Column:
     return F.transform(found, around)
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contexts: int = 5) -> DataFrame:
+def _apart(surroundings: Column) -> Column:
+    """Of a few ``(mark, words)`` those from different texts that share less than half their words."""
+    def step(kept: Column, s: Column) -> Column:
+        alike = lambda o: (s["mark"] == o["mark"]) | (2 * F.size(F.array_intersect(s["words"], o["words"])) >= F.least(F.size(s["words"]), F.size(o["words"])))
+        return F.when(F.exists(kept, alike), kept).otherwise(F.concat(kept, F.array(s)))
+
+    return F.aggregate(surroundings, F.slice(surroundings, 1, 0), step)
+
+
+def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contexts: int = 5, chance: float = 0.05) -> DataFrame:
     """``(term)``: words that give away a protected value.
 
     ``near(value, words, mark)`` holds the surroundings of all values in ``docs(text, mark)``; equal
-    texts have equal marks and count once. A word counts if it stands near the same value in
-    ``contexts`` different surroundings, so copies of one text prove nothing. With p the share of
-    texts, it reveals the value when -log p(value | word) is at most ``doubt`` times -log p(value).
+    texts have equal marks and count once. With p the share of texts, a word reveals the value when
+    -log p(value | word) is at most ``doubt`` times -log p(value).
+
+    Copies of one text prove nothing, so a word must stand near the value in ``contexts`` different
+    surroundings. For a value that has fewer, two or more suffice if they are no near copies and the
+    word would hardly meet the value so often by accident: over all words tried, the expected number
+    of such accidents is at most ``chance``. One surrounding alone can't tell a name from any rare word.
     """
-    pairs = near.select("value", "words").distinct().select("value", F.explode("words").alias("term"))
-    pairs = cut_lineage(pairs.groupBy("value", "term").agg(F.count("*").alias("times")).where(F.col("times") >= contexts))
+    different = near.groupBy("value", "words").agg(F.min("mark").alias("mark"))
+    sizes = different.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
+    several = cut_lineage(different.join(sizes, "value"))
+    often = (several.where(F.col("size") >= contexts).select("value", F.explode("words").alias("term"))
+             .groupBy("value", "term").agg(F.count("*").alias("times")).where(F.col("times") >= contexts).withColumn("tried", F.lit(0)))
+    seldom = several.where(F.col("size") < contexts).groupBy("value").agg(F.array_sort(F.collect_list(F.struct("mark", "words"))).alias("all"))
+    seldom = cut_lineage(seldom.select("value", _apart(F.col("all")).alias("apart")).where("size(apart) > 1")
+                         .select("value", F.size("apart").alias("size"), F.explode(F.flatten("apart.words")).alias("term"))
+                         .groupBy("value", "size", "term").agg(F.count("*").alias("times")))
+    # Each value has 2^size ways to pick the surroundings that hold the word.
+    seldom = seldom.where("times > 1").select("value", "term", "times", (F.lit(float(seldom.count())) * F.pow(F.lit(2.0), "size")).alias("tried"))
+    pairs = cut_lineage(often.union(seldom))
     if pairs.isEmpty():
         return pairs.select("term")
     total = docs.select("mark").distinct().count()
     value_in = near.join(pairs.select("value").distinct(), "value").select("value", "mark").distinct().groupBy("value").agg(F.count("*").alias("value_n"))
     both = (near.select("value", "mark", F.explode("words").alias("term")).join(pairs, ["value", "term"]).distinct()
-            .groupBy("value", "term").agg(F.count("*").alias("both")))
+            .groupBy("value", "term", "times", "tried").agg(F.count("*").alias("both")))
     words = docs.select("mark", F.explode(F.array_distinct(_words("text"))).alias("term"))
     frequency = words.join(pairs.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("n"))
     left = -F.ln(F.least(F.col("both") / F.col("n"), F.lit(1.0)))
-    return both.join(value_in, "value").join(frequency, "term").where(left <= -doubt * F.ln(F.col("value_n") / total)).select("term").distinct()
+    accidents = F.col("tried") * F.pow(F.col("n") / total, "times")
+    return (both.join(value_in, "value").join(frequency, "term")
+            .where((left <= -doubt * F.ln(F.col("value_n") / total)) & (accidents <= chance)).select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
