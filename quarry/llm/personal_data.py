@@ -116,18 +116,35 @@ def revealing_terms(near: DataFrame, docs: DataFrame, doubt: float = 0.1, contex
             .where((left <= -doubt * F.ln(F.col("value_n") / total)) & (accidents <= chance)).select("term").distinct())
 
 
+def _mark(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs(doc_id, text)``; a null text has no spans.
 
     Spans of revealing words have the kind ``term``; words inside other spans are not listed again.
     Rows that repeat a doc_id are judged each by its own text.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
+    return _marked_spans(docs, reach).select("doc_id", "spans")
+
+
+def without_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
+    """``docs`` with personal data and revealing words in ``text`` replaced by their kind in brackets; no row is dropped."""
+    found = _marked_spans(docs, reach).where(F.size("spans") > 0).dropDuplicates(["doc_id", "mark"])
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (_mark(docs["text"]) == found["mark"])
+    clean = spans.replaced(docs["text"], found["spans"]).alias("text")
+    return docs.join(found, same, "left").select(*[clean if c == "text" else docs[f"`{c}`"] for c in docs.columns])
+
+
+def _marked_spans(docs: DataFrame, reach: int) -> DataFrame:
+    """``(doc_id, mark, spans)`` for every row; ``mark`` tells texts apart."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", _mark(F.col("text")))
     found = texts.withColumn("spans", personal_data(F.col("text")))
     found = cut_lineage(found.select("doc_id", "mark", "spans", _surroundings(F.col("text"), F.col("spans"), reach).alias("near")))
     terms = cut_lineage(revealing_terms(found.select("mark", F.explode("near").alias("s")).select("s.*", "mark"), texts))
     if terms.isEmpty():
-        return found.select("doc_id", "spans")
+        return found.select("doc_id", "mark", "spans")
     # Only texts that hold a term are searched for its places; these join the other spans of the row.
     rows = texts.select(F.col("doc_id").alias("id"), F.col("mark").alias("of"), "text")
     listed = [row["term"] for row in terms.take(MOST_LISTED + 1)]
@@ -141,4 +158,4 @@ def find_personal_data(docs: DataFrame, reach: int = 60) -> DataFrame:
     places = cut_lineage(held.select("id", "of", spans.find(F.col("text"), pattern, "term", 4).alias("places")).dropDuplicates(["id", "of"]))
     both = found.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("of")), "left")
     more = F.coalesce(spans.apart_from(F.col("places"), F.col("spans")), spans.none())
-    return both.select("doc_id", F.concat("spans", more).alias("spans"))
+    return both.select("doc_id", "mark", F.concat("spans", more).alias("spans"))
