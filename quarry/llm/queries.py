@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from quarry.llm import language, mixing, personal_data, secret_scan, spans, toxi
 from quarry.llm.decontamination import contaminated
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.near_vectors import near_vectors
+from quarry.llm.packing import pack, token_pieces
+from quarry.llm.ranked_search import search
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.url_reputation import judge_urls
 from quarry.sources.readers import read_table
@@ -85,3 +89,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in as few sequences of 2048 as possible; the checksum covers the tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def documents_ranked_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rarity of the shared terms."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
