@@ -8,7 +8,9 @@ their places by joins.
 
 from __future__ import annotations
 
+import os
 import sys
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,7 +24,7 @@ from quarry.operators.windows import ordered_position
 from quarry.session import cut_lineage
 
 #: Words whose tokens a task remembers, and bytes of tokens that it hands on at once.
-_KNOWN, _SENT = 1 << 19, 1 << 23
+_KNOWN, _SENT = 1 << 20, 1 << 22
 #: Places of one length that share a join key.
 _BLOCK = 1_024
 
@@ -30,11 +32,46 @@ _BLOCK = 1_024
 Filling = tuple[tuple[tuple[int, int], ...], int]
 
 
+class WordTokens(dict):
+    """The tokens of words, each tokenized once; most of a text consists of few words.
+
+    A first letter in lower case and a full stop or comma set apart leave fewer words. Words of
+    small Latin letters are one run for the tokenizer and go straight to its merges.
+    """
+
+    #: Bytes as the letters that stand for them in byte-level vocabularies: printable ones as they are, the rest from 256 on.
+    LETTERS = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
+
+    def __init__(self, model: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(model)
+        self.marks = {mark: self.tokens(mark) for mark in ".,"}
+
+    def tokens(self, word: str) -> bytes:
+        if word.isalpha() and word.islower() and max(word) < "\u0250":
+            run = word if word.isascii() else word.encode().decode("latin1").translate(self.LETTERS)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(run)]).tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if "A" <= word[:1] <= "Z":
+            found = self[word[0].lower() + word[1:]]
+        elif word[-1:] in self.marks and word[-2:-1].isalpha() and word[-2] < "\u0250":
+            found = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            found = self.tokens(word)
+        self[word] = found
+        return found
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, ids)`` for ``docs(doc_id, text)``; ids as little-endian 32-bit numbers.
 
-    ``tokenizer`` is the path of a file of the library ``tokenizers`` whose tokens never span a
-    space or line break. Each document ends with the id ``end``; a null text is empty. Documents
+    ``tokenizer`` is the path of a file of the library ``tokenizers``: byte-level merges that ignore
+    case and stay within runs of letters. Each document ends with the id ``end``; a null text is empty. Documents
     longer than ``capacity`` are cut into full pieces and a last, shorter one. Documents with the
     same doc_id stay apart.
     """
@@ -42,20 +79,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
         model = file.read()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        encode, known = Tokenizer.from_str(model).encode_batch_fast, {}
-        last, width = np.array([end], dtype="<u4").tobytes(), 4 * capacity
+        known, last, width = WordTokens(model), array("I", [end]).tobytes(), 4 * capacity
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                words = (text or "").replace("\n", " ").split(" ")
                 if len(known) > _KNOWN:
                     known.clear()
-                new = [w for w in set(words) if w not in known]
-                for word, found in zip(new, encode(new, add_special_tokens=False) if new else []):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + last
+                ids = b"".join([known[word] for word in (text or "").replace("\n", " ").split(" ")]) + last
                 rows += [(doc_id, i // width, i // 4, len(ids[i:i + width]) // 4, ids[i:i + width]) for i in range(0, len(ids), width)]
                 held += len(ids)
                 if held > _SENT:
