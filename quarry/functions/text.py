@@ -69,3 +69,17 @@ def space_tokens(c: str | Column, dialect: str) -> Column:
 def code_points(c: str | Column) -> Column:
     """The characters of a string, one array element per Unicode code point."""
     return F.regexp_extract_all(_col(c), F.lit(r"(?s)."), 0)
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def whole_json(text: str, schema: str) -> Column:
+    """The JSON value that makes up the whole text, or NULL.
+
+    The parser stops where the first value ends. The text is therefore read as the only element
+    of a list with its length in the field behind it: more text adds elements or hides the length.
+    """
+    framed = F.concat(F.lit('{"values":['), F.col(text), F.lit('],"length":'), F.length(text), F.lit("}"))
+    read = F.from_json(framed, f"struct<values:array<{schema}>,length:int>", STRICT_JSON)
+    return F.when((read["length"] == F.length(text)) & (F.size(read["values"]) == 1), F.get(read["values"], F.lit(0)))

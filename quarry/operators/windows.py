@@ -73,3 +73,14 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], keep:
     return (df.groupBy(*keys).agg(best.alias("_best"))
             .select(*keys, *[F.col("_best")[c].alias(c) for c in order],
                     *[F.col("_best")[f"_k_{c}"].alias(c) for c in keep if c not in order]))
+
+
+def latest_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The whole rows of ``df`` that are greatest by ``order`` within each ``key``.
+
+    Winners are found by key and order alone; wide columns such as page bodies are read only
+    afterwards, through a semi join, and never pass through the aggregate's shuffle. The last
+    column of ``order`` must tell a key's rows apart and not be NULL.
+    """
+    best = latest_per_key(df.select(key, *order), key, order, [])
+    return df.join(best.select(key, order[-1]), [key, order[-1]], "left_semi")

@@ -16,12 +16,14 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.casts import int_from_text
+from quarry.functions.text import strip_ws
 from quarry.operators import aggregates as ag
 from quarry.operators import cleaning as cl
 from quarry.operators import features as fe
 from quarry.operators import ml
-from quarry.session import job_dir, run_dir
-from quarry.sources import all_text_schema, read_table
+from quarry.session import cut_lineage, job_dir, run_dir
+from quarry.sources import all_text_schema, csv_fields, read_table, scan_csv, write_parquet
 
 RAW_COLUMNS = ["project_id", "name", "desc", "goal", "keywords", "disable_communication", "country",
                "currency", "deadline", "state_changed_at", "created_at", "launched_at",
@@ -30,6 +32,7 @@ RAW_SCHEMA = all_text_schema(RAW_COLUMNS)
 # Known only after the outcome: never used as model input.
 LEAKING = ["backers_count", "state_changed_at"]
 NUMBERS = ["goal", "backers_count", "final_status"]
+INTEGERS = ["goal", "deadline", "state_changed_at", "created_at", "launched_at", "backers_count", "final_status"]
 CASTS = ["goal", "deadline", "created_at", "launched_at", "final_status"]
 
 MIN_DF = 55
@@ -42,6 +45,30 @@ def raw_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaigns", RAW_SCHEMA)
 
 
+def load_campaigns(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Campaigns from CSV files in typed columns, with the names of the number columns that can't be read.
+
+    Whole numbers are read as such. Any other record comes back as it stands in the file and is
+    cast with tolerance, so 12.7 gives 12. Records that still hold an unreadable number are written
+    to the table ``rejected`` with their numbers as received, all others to ``accepted``. A record
+    with too many or too few fields is rejected with ``record`` among its columns.
+    """
+    base = out_dir or job_dir(spark, "campaign_load")
+    schema = ", ".join(f"`{c}` {'int' if c in INTEGERS else 'string'}" for c in RAW_COLUMNS)
+    read = cut_lineage(scan_csv(spark, path, schema, unread="record"))
+    read = read.withColumn("received", csv_fields(F.col("record"), RAW_COLUMNS, "damage"))
+    numbers = {c: F.coalesce(F.col(c), int_from_text(F.col("received")[c])) for c in INTEGERS}
+    unreadable = [F.when(number.isNull() & (strip_ws(F.col("received")[c]) != ""), c) for c, number in numbers.items()]
+    bad = F.concat_ws(",", *unreadable, F.when(F.col("received")["damage"].isNotNull(), "record"))
+    read = read.withColumn("bad_columns", F.when(bad != "", bad))
+    received = [F.col("received")[c].alias(c) if c in INTEGERS else F.col(c) for c in RAW_COLUMNS]
+    typed = [numbers.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS]
+    write_parquet(read.where("bad_columns is null").select(*typed), f"{base}/accepted")
+    write_parquet(read.where("bad_columns is not null").select(*received, "bad_columns"), f"{base}/rejected")
+    accepted = spark.read.parquet(f"{base}/accepted").withColumn("bad_columns", F.lit(None).cast("string"))
+    return accepted.unionByName(cl.cast_columns(spark.read.parquet(f"{base}/rejected"), INTEGERS))
+
+
 PROFILE_CAMPAIGNS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT {i + 1} AS position, '{c}' AS column_name, 'string' AS data_type, "
     f"count(\"{c}\")::BIGINT AS non_null, count(*)::BIGINT AS rows FROM campaigns"

@@ -17,9 +17,9 @@ from quarry.functions.html import Select, extract_elements, resolve_url
 from quarry.functions.text import collapse_ws, strip_ws
 from quarry.operators.aggregates import round_half_up
 from quarry.operators.relational import compare_to_price_book
-from quarry.operators.windows import latest_per_key
-from quarry.session import job_dir
-from quarry.sources import read_table
+from quarry.operators.windows import latest_per_key, latest_rows
+from quarry.session import cut_lineage, job_dir
+from quarry.sources import read_table, scan_whole_files
 
 AUTOS_AD = "https://autos.example/ad/"
 AUTOS_SEARCH = "https://autos.example/search"
@@ -50,8 +50,8 @@ def usable(df: DataFrame, prefix: str | None = None, pattern: str | None = None)
 
 
 def latest_fetches(df: DataFrame) -> DataFrame:
-    """Each URL's latest fetch among the given rows: ``(url, page_id, fetched_at, html)``."""
-    return latest_per_key(df, "url", ["fetched_at", "page_id"], ["html"])
+    """Each URL's latest fetch among the given rows, with all columns."""
+    return latest_rows(df, "url", ["fetched_at", "page_id"])
 
 
 def elements(df: DataFrame, rules: list[Select], keep: list[str]) -> DataFrame:
@@ -60,10 +60,21 @@ def elements(df: DataFrame, rules: list[Select], keep: list[str]) -> DataFrame:
     return parsed.select(*keep, F.inline("_el"))
 
 
-def first_text(els: DataFrame, key: str, rule: int, name: str) -> DataFrame:
-    """Text of the first element of ``rule`` per key."""
-    return (els.where(F.col("rule") == rule).groupBy(key)
-            .agg(F.min(F.struct("position", "text"))["text"].alias(name)))
+def first_text(found: str, rule: int) -> Column:
+    """Text of the first element of ``rule`` in a page's array of elements."""
+    return F.get(F.filter(found, lambda e: e["rule"] == rule), F.lit(0))["text"]
+
+
+def table_rows(found: str, rule: int) -> Column:
+    """The cells of ``rule`` in a page's array of elements, one array of texts for each table row."""
+    cells = F.filter(found, lambda e: e["rule"] == rule)
+    return F.transform(F.array_distinct(F.transform(cells, lambda c: c["row"])),
+                       lambda row: F.transform(F.filter(cells, lambda c: c["row"] == row), lambda c: c["text"]))
+
+
+def second_cell(rows: str, label: str) -> Column:
+    """Second cell of the first table row whose first cell is ``label``."""
+    return F.get(F.get(F.filter(rows, lambda row: strip_ws(row[0]) == label), F.lit(0)), F.lit(1))
 
 
 # --- headings and links ------------------------------------------------------------
@@ -131,18 +142,15 @@ def advert_pages(df: DataFrame) -> DataFrame:
     return usable(df, AUTOS_AD)
 
 
-def ad_fields(df: DataFrame) -> DataFrame:
-    """``(page_id, title, year_text, ...)``: the first text of each advert field per page."""
-    els = elements(df.select("page_id", "html"), AD_RULES, ["page_id"])
-    firsts = els.groupBy("page_id").agg(*[
-        F.min(F.when(F.col("rule") == i, F.struct("position", "text")))["text"].alias(name)
-        for i, name in enumerate(AD_FIELDS)])
-    return df.select("page_id").join(firsts, ["page_id"], "left")
+def ad_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of each page and the first text of each advert field, all from one parse."""
+    return df.select(*keep, extract_elements("html", AD_RULES).alias("_el")).select(
+        *keep, *[first_text("_el", i).alias(name) for i, name in enumerate(AD_FIELDS)])
 
 
 def canonical_car_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct advert title with its canonical version."""
-    titles = ad_fields(advert_pages(pages(spark, data_dir)).select("page_id", "html"))
+    titles = ad_fields(advert_pages(pages(spark, data_dir)), [])
     return (titles.where(F.col("title").isNotNull()).select("title").distinct()
             .select("title", canonical_version(F.col("title")).alias("version")))
 
@@ -154,20 +162,19 @@ def latest_listing_per_advert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_rows(latest: DataFrame, guide: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Report rows from latest advert pages ``(url, page_id, html, ...)`` and the guide book.
+    """Report rows from latest advert pages ``(url, html, ...)`` and the guide book.
 
     ``keep`` names further columns of ``latest`` to carry along (for instance the fetch time).
     """
     keep = keep or []
-    fields = ad_fields(latest.select("page_id", "html"))
+    fields = ad_fields(latest, ["url", *keep])
     year_text = strip_ws("year")
     digits = F.regexp_replace(F.col("phone"), r"[^0-9]", "")
     phone = (F.when(digits == F.lit(""), F.lit(None))
              .when(F.length(digits) > 10,
                    F.concat(F.substring(digits, 1, 10), F.lit(" / "), F.substring(digits, 11, 1 << 30)))
              .otherwise(digits))
-    report = latest.select("url", "page_id", *[c for c in keep if c != "page_id"]).join(
-        fields, ["page_id"], "left").select(
+    report = fields.select(
         "url", *keep,
         canonical_version(F.col("title")).alias("version"),
         F.when(year_text.rlike(r"^[+-]?[0-9]+$"), year_text.try_cast("int")).alias("year"),
@@ -237,8 +244,7 @@ def advert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     many tasks and only its daily periods meet.
     """
     src = advert_pages(pages(spark, data_dir)).select("url", "page_id", "fetched_at", "html")
-    els = elements(src, [Select("div", cls="price")], ["url", "page_id", "fetched_at"])
-    prices = els.groupBy("url", "page_id", "fetched_at").agg(F.min(F.struct("position", "text"))["text"].alias("price"))
+    prices = ad_fields(src, ["url", "page_id", "fetched_at"])
     seen = F.struct("fetched_at", "page_id")
     offers = prices.select("url", F.to_date("fetched_at").alias("day"), digits_number("price").alias("price"),
                            seen.alias("first"), seen.alias("last"), F.lit(1).cast("bigint").alias("offers")).where("price is not null")
@@ -263,35 +269,25 @@ def article_popularity_by_query(spark: SparkSession, data_dir: str) -> DataFrame
     """Per news search query: number of result links and the summed shares of linked articles."""
     news = usable(pages(spark, data_dir), "https://news.example/")
     latest = latest_fetches(news.select("url", "page_id", "fetched_at", "html"))
-    results = latest.where(F.col("url").startswith(NEWS_SEARCH))
-    els = elements(results.select("page_id", "url", "html"),
-                   [Select("h2", cls="query"), Select("a", cls="result", attr="href")], ["page_id", "url"])
-    query = first_text(els, "page_id", 0, "query")
-    links = (els.where(F.col("rule") == 1)
-             .select("page_id", resolve_url("url", "attr").alias("link")))
-    articles = latest.where(F.col("url").startswith(NEWS_ARTICLE))
-    shares = (elements(articles.select("url", "html"), [Select("span", cls="shares")], ["url"])
-              .groupBy("url").agg(F.min(F.struct("position", "text"))["text"].alias("_s"))
-              .select(F.col("url").alias("link"), share_count(F.col("_s")).alias("shares")))
-    per_link = links.join(shares, ["link"], "left").groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("links"), F.sum(F.coalesce("shares", F.lit(0))).alias("shares"))
-    per_page = results.select("page_id").join(query, ["page_id"], "left").join(per_link, ["page_id"], "left")
-    return per_page.groupBy("query").agg(
-        F.sum(F.coalesce("links", F.lit(0))).cast("bigint").alias("links"),
-        F.sum(F.coalesce("shares", F.lit(0))).cast("bigint").alias("shares"))
+    results = latest.where(F.col("url").startswith(NEWS_SEARCH)).select(
+        "url", extract_elements("html", [Select("h2", cls="query"), Select("a", cls="result", attr="href")]).alias("_el"))
+    hrefs = F.transform(F.filter("_el", lambda e: e["rule"] == 1), lambda e: e["attr"])
+    links = results.select("url", first_text("_el", 0).alias("query"), F.explode_outer(hrefs).alias("href")).withColumn(
+        "link", resolve_url("url", "href"))
+    articles = latest.where(F.col("url").startswith(NEWS_ARTICLE)).select(
+        F.col("url").alias("link"), extract_elements("html", [Select("span", cls="shares")]).alias("_el"))
+    shares = articles.select("link", share_count(first_text("_el", 0)).alias("shares"))
+    return links.join(shares, ["link"], "left").groupBy("query").agg(
+        F.count("href").alias("links"), F.coalesce(F.sum("shares"), F.lit(0)).cast("bigint").alias("shares"))
 
 
 def brand_average_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean discount per brand over every badge of its latest shop pages (2 places, half up)."""
     shop = latest_fetches(usable(pages(spark, data_dir), SHOP_BRAND).select("url", "page_id", "fetched_at", "html"))
-    els = elements(shop.select("page_id", "html"), [Select("h1", cls="brand"), Select("span", cls="badge")],
-                   ["page_id"])
-    brand = first_text(els, "page_id", 0, "_brand").select("page_id", strip_ws("_brand").alias("brand"))
-    badge = strip_ws("text")
-    badges = (els.where((F.col("rule") == 1) & badge.rlike(r"^-[0-9]+%$"))
-              .select("page_id", F.regexp_extract(badge, r"^-([0-9]+)%$", 1).cast("bigint").alias("n")))
-    per_page = shop.select("page_id").join(brand, ["page_id"], "left").join(badges, ["page_id"], "left")
-    return per_page.groupBy("brand").agg(
+    found = shop.select(extract_elements("html", [Select("h1", cls="brand"), Select("span", cls="badge")]).alias("_el"))
+    texts = F.transform(F.filter("_el", lambda e: e["rule"] == 1), lambda e: F.regexp_extract(strip_ws(e["text"]), r"^-([0-9]+)%$", 1))
+    badges = found.select(strip_ws(first_text("_el", 0)).alias("brand"), F.explode_outer(F.filter(texts, lambda t: t != "")).alias("n"))
+    return badges.groupBy("brand").agg(
         F.count("n").alias("badges"),
         F.coalesce(round_half_up(F.sum(F.col("n").cast("decimal(18,0)")).cast("decimal(20,0)") / F.count("n").cast("decimal(12,0)"), 2), F.lit(0.0)).alias("avg_discount"))
 
@@ -301,32 +297,18 @@ QUOTE_RULES = [Select("h1", cls="company"), Select("span", cls="last"), Select("
                Select(("td", "th"), inside=Select("table", cls="yield"))]
 
 
-def _second_cell_where_first(els: DataFrame, rule: int, first: str, name: str) -> DataFrame:
-    """Per page, the second cell of the first table row (of ``rule`` cells) whose first cell is ``first``."""
-    cells = (els.where(F.col("rule") == rule).groupBy("page_id", "row")
-             .agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("_cells")))
-    hit = cells.where(strip_ws(F.col("_cells")[0]["text"]) == first)
-    return hit.groupBy("page_id").agg(
-        F.min(F.struct(F.col("row"), F.try_element_at("_cells", F.lit(2))["text"].alias("v")))["v"].alias(name))
-
-
 def financial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per equity quote page (latest fetch): price, change, sales, holders, yields."""
     quotes = latest_fetches(usable(pages(spark, data_dir), QUOTES).select("url", "page_id", "fetched_at", "html"))
-    els = elements(quotes.select("page_id", "html"), QUOTE_RULES, ["page_id"]).persist()
-    out = quotes.select("url", "page_id")
-    for rule, name in [(0, "company"), (1, "price"), (2, "pct_change"), (3, "pct_institutional")]:
-        out = out.join(first_text(els, "page_id", rule, name), ["page_id"], "left")
-    out = out.join(_second_cell_where_first(els, 4, "Q4", "q4_sales"), ["page_id"], "left")
-    for label in ("Company", "Industry", "Sector"):
-        out = out.join(_second_cell_where_first(els, 5, label, f"yield_{label.lower()}"), ["page_id"], "left")
-    change = F.regexp_replace(F.col("pct_change"), r"[()%+]", "")
-    holders = F.regexp_extract(F.col("pct_institutional"), r"([-+]?[0-9][0-9,]*(?:\.[0-9]+)?)\s*%", 1)
-    return out.select(
-        "url", strip_ws("company").alias("company"), plain_number(F.col("price")).alias("price"),
-        plain_number(change).alias("pct_change"), plain_number(F.col("q4_sales")).alias("q4_sales"),
-        plain_number(holders).alias("pct_institutional"),
-        *[plain_number(F.col(f"yield_{x}")).alias(f"yield_{x}") for x in ("company", "industry", "sector")])
+    found = quotes.select("url", extract_elements("html", QUOTE_RULES).alias("_el")).select(
+        "url", *[first_text("_el", i).alias(name) for i, name in enumerate(["company", "price", "change", "holders"])],
+        table_rows("_el", 4).alias("sales"), table_rows("_el", 5).alias("yields"))
+    holders = F.regexp_extract("holders", r"([-+]?[0-9][0-9,]*(?:\.[0-9]+)?)\s*%", 1)
+    return found.select(
+        "url", strip_ws("company").alias("company"), plain_number("price").alias("price"),
+        plain_number(F.regexp_replace("change", r"[()%+]", "")).alias("pct_change"),
+        plain_number(second_cell("sales", "Q4")).alias("q4_sales"), plain_number(holders).alias("pct_institutional"),
+        *[plain_number(second_cell("yields", label)).alias(f"yield_{label.lower()}") for label in ("Company", "Industry", "Sector")])
 
 
 # --- yearly name rankings ----------------------------------------------------------
@@ -334,31 +316,58 @@ def financial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_ROW = r'(?U)<tr align="right"><td>([0-9]+)</td><td>(\w+)</td><td>(\w+)</td>'
 
 
-def name_best_ranks(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
-    """Best rank of each name on each yearly ranking page, plus one text summary per page.
+def listed_names(ranking_pages: DataFrame) -> DataFrame:
+    """``(page_id, year, name, rank)`` for every name on ranking pages ``(page_id, html)``.
 
-    Rows are found with native regular expressions over the raw page; ranks compare as
-    numbers (20 beats 100). The summary of a page is its year, then ``name rank`` lines
-    sorted by name, written to one folder per page.
+    Rows are found with native regular expressions over the raw page; ranks are numbers, so 20
+    beats 100. Pages without a year give no rows.
     """
-    src = usable(pages(spark, data_dir), pattern=NAMES_PAGE).select("page_id", "html")
     head = F.regexp_extract("html", r"(?s)^.*?Popularity in (.{0,4})", 1)
-    ranked = src.select(
+    ranked = ranking_pages.select(
         "page_id", F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int")).alias("year"),
         F.arrays_zip(F.regexp_extract_all("html", F.lit(RANK_ROW), 1).alias("r"),
                      F.regexp_extract_all("html", F.lit(RANK_ROW), 2).alias("m"),
                      F.regexp_extract_all("html", F.lit(RANK_ROW), 3).alias("f")).alias("rows"),
     ).where(F.col("year").isNotNull())
-    names = ranked.select("page_id", "year", F.inline("rows")).select(
+    return ranked.select("page_id", "year", F.inline("rows")).select(
         "page_id", "year", F.inline(F.array(
             F.struct(F.col("m").alias("name"), F.col("r").cast("int").alias("rank")),
             F.struct(F.col("f").alias("name"), F.col("r").cast("int").alias("rank")))))
-    best = names.groupBy("page_id", "year", "name").agg(F.min("rank").cast("int").alias("best_rank"))
-    best = best.persist()
+
+
+def name_best_ranks(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Best rank of each name on each yearly ranking page, plus one text summary per page.
+
+    The summary of a page is its year, then ``name rank`` lines sorted by name, written to one
+    folder per page.
+    """
+    names = listed_names(usable(pages(spark, data_dir), pattern=NAMES_PAGE).select("page_id", "html"))
+    best = cut_lineage(names.groupBy("page_id", "year", "name").agg(F.min("rank").cast("int").alias("best_rank")))
     _write_rank_summaries(best, summary_dir or job_dir(best.sparkSession, "name_rank_summaries"))
     return best.select("page_id", "year", "name", "best_rank")
 
 
+#: Saved pages start with a comment that tells their url, fetch time in microseconds and number.
+SAVED_PAGE = r"(?s)^<!-- saved (\S+) at (-?[0-9]+) as ([0-9]+) -->\n(.*)$"
+
+
+def first_name_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank of each first name in every year that lists it, and its change since the year before.
+
+    ``folder`` holds saved pages of any kind; only files named ``popular-*`` are opened. A page
+    saved several times counts through its latest copy. A name's rank is its best one over the
+    pages of a year, and ``change`` is above 0 when it rose.
+    """
+    saved = scan_whole_files(spark, folder, names="popular-*").select(
+        *[F.regexp_extract("content", SAVED_PAGE, i).alias(name) for i, name in enumerate(["url", "fetched_at", "page_id", "html"], 1)])
+    ranking = saved.where(F.col("url").rlike(NAMES_PAGE)).withColumns({c: F.col(c).cast("bigint") for c in ("fetched_at", "page_id")})
+    yearly = listed_names(latest_fetches(ranking)).groupBy("name", "year").agg(F.min("rank").alias("rank"))
+    # A name has one row for each year, so its window stays small.
+    by_year = Window.partitionBy("name").orderBy("year")
+    before = {f"previous_{c}": F.lag(c).over(by_year) for c in ("year", "rank")}
+    return yearly.withColumns(before).withColumn("change", F.col("previous_rank") - F.col("rank"))
+
+
 def _write_rank_summaries(best: DataFrame, path: str) -> None:
     lines = (best.select("page_id", F.lit(1).alias("_o"), F.col("name").alias("_k"),
                          F.concat_ws(" ", "name", F.col("best_rank").cast("string")).alias("value"))

@@ -2,6 +2,7 @@
 
 from quarry.sources.readers import (
     all_text_schema,
+    csv_fields,
     flatten_header,
     read_table,
     scan_csv,
@@ -15,7 +16,7 @@ from quarry.sources.readers import (
 from quarry.sources.writers import write_csv, write_key_value_text, write_parquet
 
 __all__ = [
-    "all_text_schema", "flatten_header", "read_table", "scan_csv", "scan_json_pages",
+    "all_text_schema", "csv_fields", "flatten_header", "read_table", "scan_csv", "scan_json_pages",
     "scan_parquet", "scan_sheet_export", "scan_text_lines", "scan_whole_files", "table_path",
     "write_csv", "write_key_value_text", "write_parquet",
 ]

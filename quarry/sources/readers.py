@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import whole_json
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
@@ -35,42 +37,77 @@ def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+#: CSV in which any text survives a round trip: quotes are doubled and white space stays.
+CSV_FORMAT = {"header": True, "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Stands for an empty field without quotes, which is NULL; a quoted one is empty text.
+NO_VALUE = "\u0000NULL"
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             infer: bool = False, sep: str = ",") -> DataFrame:
-    """CSV with a header line. Without a schema, columns are text unless ``infer`` is set."""
-    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", False)
+             infer: bool = False, sep: str = ",", unread: str | None = None) -> DataFrame:
+    """CSV with a header line. Without a schema, columns are text unless ``infer`` is set.
+
+    Quoted text may hold line breaks, so a file is read by one task; many files spread over many.
+    With ``unread``, a column of that name holds the raw record wherever a value does not fit its
+    declared type or the number of fields is wrong, and NULL for all other records.
+    """
+    reader = spark.read.options(**CSV_FORMAT, sep=sep, multiLine=True, nullValue=NO_VALUE)
     if schema is not None:
-        reader = reader.schema(schema)
+        fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        if unread is not None:
+            fields = T.StructType([*fields.fields, T.StructField(unread, T.StringType())])
+            reader = reader.option("columnNameOfCorruptRecord", unread)
+        reader = reader.schema(fields)
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
+def csv_fields(record: F.Column, columns: list[str], damage: str) -> F.Column:
+    """The fields of one raw CSV record as text; field ``damage`` is NULL unless their number is wrong."""
+    schema = ", ".join(f"`{c}` string" for c in [*columns, damage])
+    options = {k: str(v) for k, v in CSV_FORMAT.items() if k != "header"}
+    return F.from_csv(record, schema, options | {"multiLine": "true", "nullValue": NO_VALUE, "columnNameOfCorruptRecord": damage})
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every text file under ``path``: (file_name, line)."""
     return spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
-def scan_whole_files(spark: SparkSession, path: str, name_regex: str | None = None) -> DataFrame:
+def scan_whole_files(spark: SparkSession, path: str, name_regex: str | None = None,
+                     names: str | None = None) -> DataFrame:
     """One row per file: (file_name, content), optionally only files whose name matches.
 
-    Spark's file listing skips names starting with ``_`` or ``.`` (they mark metadata).
+    ``names`` is a pattern such as ``popular-*`` that picks files while the folder is listed, so
+    others are never opened. ``name_regex`` filters the rows of those that are read. Spark's file
+    listing skips names starting with ``_`` or ``.`` (they mark metadata).
     """
-    df = spark.read.text(path, wholetext=True).select(
+    reader = spark.read if names is None else spark.read.option("pathGlobFilter", names)
+    df = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     if name_regex is not None:
         df = df.where(F.col("file_name").rlike(name_regex))
     return df
 
 
-def scan_json_pages(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Saved API pages, each file one JSON document, as one table.
+def scan_json_pages(spark: SparkSession, path: str, record: str, keys: str = "") -> DataFrame:
+    """Saved API pages, each file one JSON array of objects, as one table of its records.
 
-    A page holding a top-level array gives one row per element, so ``schema`` describes
-    one record; a page holding an object gives one row.
+    ``record`` lists the typed fields of one object and ``keys`` the columns that the folders
+    give, as in ``user=ada/page=2/``. ``position`` is the record's place on its page. Documents may
+    span lines. Files that are not wholly a JSON array of objects, such as truncated ones, give
+    no rows.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    schema = T.StructType.fromDDL(f"value string{', ' if keys else ''}{keys}")
+    files = spark.read.schema(schema).text(path, wholetext=True)
+    objects = whole_json("value", "array<map<string,string>>")
+    valid = files.where(objects.isNotNull() & F.forall(objects, lambda o: o.isNotNull()))
+    columns = [c for c in schema.names if c != "value"]
+    return valid.select(*columns, F.posexplode(F.from_json("value", f"array<struct<{record}>>")).alias("position", "_record")).select(
+        *columns, "position", "_record.*")
 
 
 def flatten_header(levels: list[list[str | None]]) -> list[str]:

@@ -95,6 +95,40 @@ def test_brand_without_badges_averages_zero(spark, monkeypatch):
     assert got == {"a": (3, 15.0), "b": (0, 0.0)}
 
 
+def test_quotes_read_cells_by_their_labels(spark, monkeypatch):
+    html = ("<h1 class='company'> Acme </h1><span class='last'>1,234.5</span><span class='change'>(+2.5%)</span>"
+            "<div class='holders'>held: 61.2 % of shares</div>"
+            "<table class='sales'><tr><td>Q3</td><td>1</td><tr><th> Q4 </th><td>2,000</td><td>9</td><tr><td>Q4</td><td>3</td></table>"
+            "<table class='yield'><tr><td>Sector</td></tr><tr><td>Industry</td><td>n/a</td></tr><tr><td>Company</td><td>1.5</td></tr></table>")
+    df = _pages(spark, [(1, crawl.QUOTES + "a", "quotes.example", T0, 200, html), (2, crawl.QUOTES + "b", "quotes.example", T0, 200, "<p>"),
+                        (3, crawl.QUOTES + "a", "quotes.example", T0 - dt.timedelta(days=1), 200, "<p>")])
+    monkeypatch.setattr(crawl, "pages", lambda spark, data_dir: df)
+    frame = crawl.financial_snapshot(spark, "unused")
+    assert sorted(map(tuple, frame.collect())) == [
+        (crawl.QUOTES + "a", "Acme", 1234.5, 2.5, 2000.0, 61.2, 1.5, None, None), (crawl.QUOTES + "b", *[None] * 8)]
+
+
+def test_shares_count_once_for_each_link(spark, monkeypatch):
+    search = "<h2 class='query'>{}</h2>" + "<a class='result' href='/article/1'>x</a>" * 2 + "<a class='result' href='/article/{}'>y</a><a class='result'>z</a>"
+    df = _pages(spark, [
+        (1, crawl.NEWS_SEARCH + "?q=a", "news.example", T0, 200, search.format("a", 2)),
+        (2, crawl.NEWS_SEARCH + "?q=a&page=2", "news.example", T0, 200, search.format("a", 9)),
+        (3, crawl.NEWS_SEARCH + "?q=b", "news.example", T0, 200, "<h2 class='query'>b</h2>"),
+        (4, crawl.NEWS_ARTICLE + "1", "news.example", T0, 200, "<span class='shares'> 1,6K </span>"),
+        (5, crawl.NEWS_ARTICLE + "2", "news.example", T0, 200, "<span class='shares'>86</span>"),
+        (6, crawl.NEWS_ARTICLE + "2", "news.example", T0 - dt.timedelta(days=1), 200, "<span class='shares'>5</span>"),
+    ])
+    monkeypatch.setattr(crawl, "pages", lambda spark, data_dir: df)
+    got = sorted(map(tuple, crawl.article_popularity_by_query(spark, "unused").collect()))
+    assert got == [("a", 6, 4 * 1600 + 86), ("b", 0, 0)]
+
+
+def test_page_bodies_stay_out_of_the_search_for_the_latest_fetch(spark, sf_small):
+    latest = crawl.latest_fetches(crawl.pages(spark, sf_small).select("url", "page_id", "fetched_at", "html"))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "html" in line] and "LeftSemi" in plan
+
+
 @pytest.mark.parametrize("fn,key", [
     (crawl.page_headings, ["page_id", "position"]), (crawl.ad_links, ["page_id", "position"]),
     (crawl.canonical_car_versions, ["title"]), (crawl.latest_listing_per_advert, ["url"]),
