@@ -85,12 +85,3 @@ def impute_range_by_group(df: DataFrame, cols: list[str], group: str, lo: float,
             mean = F.when(reference, mean).otherwise(fallback)
         repaired[c] = F.when(_valid(c, lo, hi), F.col(c).cast("double")).otherwise(mean)
     return joined.withColumns(repaired).drop(*[f"_g_{c}" for c in cols])
-
-
-def impute_range_global(train: DataFrame, target: DataFrame, cols: list[str], lo: float, hi: float
-                        ) -> DataFrame:
-    """Values of ``target`` outside ``(lo, hi]`` take the **training** mean of valid values."""
-    means = train.agg(*[F.avg(F.when(_valid(c, lo, hi), F.col(c))).alias(c) for c in cols])
-    return target.withColumns({
-        c: F.when(_valid(c, lo, hi), F.col(c).cast("double")).otherwise(means.select(c).scalar())
-        for c in cols})

@@ -279,7 +279,7 @@ def train_campaign_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     model_grid = [{stages["lr"].regParam: reg} for reg in reg_grid or REG_GRID]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="f1")
-    model, scores = ml.tune_holdout(pipe, text_grid, model_grid, train, evaluator, ratio=0.7, seed=SPLIT_SEED)
+    model, scores = ml.tune_holdout(pipe, text_grid, model_grid, train, evaluator, "project_id", ratio=0.7)
     model.write().overwrite().save(f"{base}/model")
 
     scored = model.transform(test).select(

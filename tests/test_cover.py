@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
 from quarry.operators import cleaning as cl
 from quarry.operators import features as fe
 from quarry.operators import ml
+from quarry.operators.imputing import RangeImputer
 from quarry.plans import cover
 from tests.conftest import data_root, duck, frames_equal, to_pandas
 
@@ -22,10 +25,13 @@ def test_impute_range_by_group(spark):
     assert got[4] == 177.5 and got[5] == 177.5
 
 
-def test_impute_range_global_uses_training_mean(spark):
-    train = spark.createDataFrame([(10.0,), (20.0,), (0.0,)], "v double")
-    target = spark.createDataFrame([(300.0,), (50.0,)], "v double")
-    assert [r.v for r in cl.impute_range_global(train, target, ["v"], 0, 255).collect()] == [15.0, 50.0]
+def test_saved_stage_repairs_with_the_means_it_learned(spark, tmp_path):
+    train = spark.createDataFrame([(10.0, None), (20.0, -1), (0.0, 256)], "v double, w int")
+    model = PipelineModel([RangeImputer.of(["v", "w"], 0, 255).fit(train)])
+    model.write().save(str(tmp_path / "m"))
+    target = spark.createDataFrame([(300.0, 7), (50.0, None)], "v double, w int")
+    found = PipelineModel.load(str(tmp_path / "m")).transform(target)
+    assert [tuple(r) for r in found.collect()] == [(15.0, 7.0), (50.0, None)]
 
 
 def test_group_indicators_overlap(spark):
@@ -111,3 +117,43 @@ def test_tree_grid_has_one_best_row(spark, sf_small, tmp_path):
     assert all(0.0 <= r.avg_f1 <= 1.0 for r in rows)
     best = [r for r in rows if r.best]
     assert len(best) == 1 and best[0].avg_f1 == max(r.avg_f1 for r in rows)
+
+
+def test_new_plots_are_scored_by_the_saved_model_alone(spark, sf_small, tmp_path):
+    cover.train_plot_scorer(spark, sf_small, str(tmp_path / "m"))
+    rows = {r.id: tuple(r) for r in cover.score_new_plots(spark, sf_small, str(tmp_path / "m")).collect()}
+    repaired = cover.prepare_cover_features(spark, sf_small).join(cover.plots(spark, sf_small).where("cover_type is null").select("id"), "id")
+    shades = {r.id: tuple(r) for r in repaired.select("id", *cover.HILLSHADE).collect()}
+    assert rows and all(r[:4] == pytest.approx(shades[i]) and 1 <= r[4] <= 7 for i, r in rows.items())
+    # Other labelled plots change nothing, nor does a plot's company.
+    table = cover.plots(spark, sf_small)
+    some = table.where(F.col("cover_type").isNull() & (F.col("id") % 3 == 0))
+    some.unionByName(table.where("cover_type is not null").withColumn("hillshade_9am", F.lit(1))).write.parquet(str(tmp_path / "d" / "cover_plots.parquet"))
+    again = {r.id: tuple(r) for r in cover.score_new_plots(spark, str(tmp_path / "d"), str(tmp_path / "m")).collect()}
+    assert again == {i: r for i, r in rows.items() if i % 3 == 0}
+
+
+def test_class_scores(spark):
+    pairs = {"a": [(1, 1), (1, 1), (1, 2), (2, 2)], "b": [(1, 1), (1, 1), (1, 1), (2, 1)], "c": [(1, 1), (1, 1), (1, 2), (2, 2)]}
+    rows = [(model, place, *pair) for place, (model, found) in enumerate(pairs.items()) for pair in found]
+    got = {(r.model, r.kind): r for r in ml.class_scores(spark.createDataFrame(rows, "model string, place int, label int, prediction int"), [1, 2, 3]).collect()}
+    assert len(got) == 9 and [k for k, r in got.items() if r.best and r.kind == 1] == [("a", 1)]
+    assert tuple(got["a", 1])[2:9] == pytest.approx((3, 2, 2, 1.0, 2 / 3, 0.8, (3 * 0.8 + 2 / 3) / 4))
+    assert tuple(got["b", 2])[2:8] == (1, 0, 0, 0.0, 0.0, 0.0) and tuple(got["a", 3])[2:8] == (0, 0, 0, 0.0, 0.0, 0.0)
+
+
+def test_models_are_compared_on_the_same_plots(spark, sf_small, tmp_path):
+    rows = cover.compare_cover_models(spark, sf_small, str(tmp_path), rounds=1, max_depth=3).collect()
+    assert len(rows) == 21 and len({r.model for r in rows if r.best}) == 1
+    assert len({tuple(r.plots for r in sorted(rows) if r.model == m) for m in ("tree", "forest", "boosting")}) == 1
+    assert len({sum(r.predicted for r in rows if r.model == m) for m in ("tree", "forest", "boosting")}) == 1
+
+
+def test_folds_follow_the_key(spark):
+    rows = [(i, float(i % 7), float(i % 7 > 2)) for i in range(120)] * 2
+    frame = fe.assemble_features(["x"]).transform(spark.createDataFrame(rows, "id long, x double, label double"))
+    tree = ml.train_decision_tree(max_depth=2)
+    grid = ParamGridBuilder().addGrid(tree.maxDepth, [0, 1, 2]).build()
+    tuned = [ml.tune_cross_validated(tree, grid, part, ml.weighted_f1_evaluator(), "id", folds=3).avgMetrics
+             for part in (frame.repartition(2), frame.repartition(7, "x"))]
+    assert tuned[0] == pytest.approx(tuned[1]) and tuned[0][0] < tuned[0][1]
