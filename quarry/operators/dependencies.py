@@ -8,28 +8,29 @@ value. Per group that is ``min(struct(A)) <=> max(struct(A))``; wrapping ``A`` i
 struct makes NULL a comparable value. Both are ordinary partial aggregates, so a group
 holding a third of the table is pre-aggregated in every task before the shuffle.
 
-Many left sides are tested in one job: each row is expanded into one copy per left
-side, keyed by ``(side id, struct of that side's columns)``. Batches bound the
-expansion, and the level-wise key search skips supersets of keys already found (as
-in TANE, Huhtala et al., 1999), so most subsets are never computed.
-
-Two rows are enough to refute a dependency or a key. A few thousand rows therefore rule
-out most candidates first; whatever they leave open is decided on all rows.
+Discovery works with difference sets, the columns in which rows that agree elsewhere differ (as
+in HyFD, Papenbrock and Naumann, 2016). A set that contains ``A`` and misses ``X`` refutes
+``X -> A``; a key must hit every set. All pairs of a few thousand rows give the first ones.
+Only the smallest candidates that survive are tested on all rows, several in one job, and each
+test returns the difference sets that it meets, which refute further candidates unseen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
 
-#: Rows searched for counterexamples before the whole table is.
-FIRST_LOOK = 5_000
+#: Rows whose pairs are compared before the whole table is read.
+FIRST_LOOK = 4_000
 
 
 def _side_key(cols: list[str], types: dict[str, str], side: tuple[str, ...]) -> F.Column:
@@ -135,40 +136,79 @@ def attribute_closure_frame(df: DataFrame, attrs: list[str]) -> DataFrame:
     return stacked.where("_in").select("attribute")
 
 
-def _in_parallel(fn, chunks: list, workers: int = 4) -> list:
-    """Run independent batches as concurrent Spark jobs (results in input order)."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(fn, chunks))
+def _mask(cols: list[str], side: Iterable[str]) -> int:
+    """A column set as a number, one bit for each column."""
+    return sum(1 << cols.index(c) for c in side)
+
+
+def pair_differences(df: DataFrame, cols: list[str]) -> set[int]:
+    """The difference set of every pair among the first rows of ``df``, without the empty one."""
+    rows = df.select(*[F.xxhash64(c).alias(str(i)) for i, c in enumerate(cols)]).limit(FIRST_LOOK).toPandas().to_numpy()
+    found: set[int] = set()
+    for low in range(0, len(rows), 100):
+        masks = sum((rows[low:low + 100, None, i] != rows[None, low:, i]).astype(np.int64) << i for i in range(len(cols)))
+        found.update(np.unique(masks).tolist())
+    return found - {0}
+
+
+def group_differences(df: DataFrame, cols: list[str], sides: list[tuple[str, ...]], exact: bool) -> set[int]:
+    """Difference sets of the groups that agree on one of ``sides``, over all rows.
+
+    For every side and every column that varies in some group, one group's varying columns are
+    returned, so few numbers reach the driver. Unless ``exact``, values count as equal when their
+    64-bit hashes are; that needs no sorting of text.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    same = {c: _exact(c, types[c] in _FIXED_WIDTH) if exact else _screen(c) for c in cols}
+    varying = reduce(F.Column.bitwiseOR, [F.when(same[c], 0).otherwise(1 << i).cast("bigint") for i, c in enumerate(cols)])
+    groups = _expanded(df, cols, sides, cols).groupBy("_side", "_key").agg(varying.alias("_varying"))
+    found = groups.groupBy("_side").agg(F.array_compact(F.array(*[
+        F.min(F.when(F.col("_varying").bitwiseAND(F.lit(1 << i)) != 0, F.col("_varying"))) for i in range(len(cols))])).alias("_sets"))
+    return {mask for row in found.collect() for mask in row["_sets"]}
+
+
+def _settle(df: DataFrame, cols: list[str], candidates: Callable[[set[int]], list[tuple[str, ...]]], batch: int) -> set[int]:
+    """Difference sets that leave only ``candidates`` that hold on all rows.
+
+    Candidates are tested by hashes until none is new, and those that are left exactly.
+    """
+    rows = cut_lineage(df.select(*cols).distinct())
+    sets = pair_differences(rows, cols)
+    tested: set[tuple[bool, tuple[str, ...]]] = set()
+    for exact in (False, True):
+        while todo := [side for side in candidates(sets) if (exact, side) not in tested]:
+            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                sets = sets.union(*pool.map(lambda chunk: group_differences(rows, cols, chunk, exact), chunks))
+            tested.update((exact, side) for side in todo)
+    return sets
+
+
+def _smallest(sides: Iterable[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """Sides without those that contain a shorter one; shorter ones come first."""
+    out: list[tuple[str, ...]] = []
+    for side in sides:
+        if not any(set(kept) <= set(side) for kept in out):
+            out.append(side)
+    return out
 
 
 def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
                  batch: int = 16) -> list[tuple[tuple[str, ...], str]]:
     """Every ``(L, A)`` with ``1 <= |L| <= max_lhs`` and ``A`` not in ``L`` such that L -> A.
 
-    Non-minimal dependencies are included. Repeated rows make no difference, so rows
-    are de-duplicated once and the de-duplicated table is cut from its lineage for the
-    passes. Levels go by size: when a subset of ``L`` already determines ``A``, so does
-    ``L``, and that pair is not computed again.
+    Non-minimal dependencies are included; repeated rows make no difference.
     """
     cols = cols or df.columns
-    distinct_rows = cut_lineage(df.select(*cols).distinct())
-    few_rows = cut_lineage(distinct_rows.limit(FIRST_LOOK))
-    det: dict[tuple[str, ...], set[str]] = {}
-    for size in range(1, max_lhs + 1):
-        level = list(combinations(cols, size))
-        needed = {}
-        for side in level:
-            implied = set().union(*[det.get(sub, set()) for sub in combinations(side, size - 1)]) if size > 1 else set()
-            det[side] = implied - set(side)
-            needed[side] = {c for c in cols if c not in side and c not in implied}
-        for rows in (few_rows, distinct_rows):
-            todo = [s for s in level if needed[s]]
-            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
-            for found in _in_parallel(lambda chunk: _determined(rows, cols, chunk, needed), chunks):
-                needed |= found
-        for side in level:
-            det[side] |= needed[side]
-    return [(side, a) for side in det for a in cols if a in det[side]]
+    sides = [side for size in range(1, max_lhs + 1) for side in combinations(cols, size)]
+
+    def determining(sets: set[int], a: str) -> list[tuple[str, ...]]:
+        with_a = [mask for mask in sets if mask & _mask(cols, [a])]
+        return [side for side in sides if a not in side and all(mask & _mask(cols, side) for mask in with_a)]
+
+    sets = _settle(df, cols, lambda sets: sorted({side for a in cols for side in _smallest(determining(sets, a))}), batch)
+    held = {a: set(determining(sets, a)) for a in cols}
+    return [(side, a) for side in sides for a in cols if side in held[a]]
 
 
 def _grouping_id(cols: list[str], side: tuple[str, ...]) -> int:
@@ -193,31 +233,18 @@ def _superkey_flags(distinct_rows: DataFrame, cols: list[str], sides: list[tuple
 
 def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4, batch: int = 16
                 ) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
-    """Level-wise key search over distinct rows: ``(superkeys, candidate_keys)`` up to ``max_size``.
+    """``(superkeys, candidate_keys)`` of up to ``max_size`` columns over distinct rows.
 
-    A set containing a key found at a lower level is a superkey without computation;
-    only the remaining sets are tested, so every tested superkey is minimal.
+    Candidate keys are the minimal column sets that hit every difference set.
     """
     cols = cols or df.columns
-    distinct_rows = cut_lineage(df.select(*cols).distinct())
-    few_rows = cut_lineage(distinct_rows.limit(FIRST_LOOK))
-    minimal: list[tuple[str, ...]] = []
-    superkeys: list[tuple[str, ...]] = []
-    for size in range(1, min(max_size, len(cols)) + 1):
-        level = list(combinations(cols, size))
-        implied = [s for s in level if any(set(m) <= set(s) for m in minimal)]
-        todo = [s for s in level if s not in implied]
-        superkeys.extend(implied)
-        for rows in (few_rows, distinct_rows):
-            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
-            flags = _in_parallel(lambda chunk: _superkey_flags(rows, cols, chunk), chunks)
-            todo = [side for found in flags for side, unique in found.items() if unique]
-        minimal.extend(todo)
-        superkeys.extend(todo)
-    order = {c: i for i, c in enumerate(cols)}
-    superkeys.sort(key=lambda s: (len(s), [order[c] for c in s]))
-    minimal.sort(key=lambda s: (len(s), [order[c] for c in s]))
-    return superkeys, minimal
+    subsets = [side for size in range(1, min(max_size, len(cols)) + 1) for side in combinations(cols, size)]
+
+    def hitting(sets: set[int]) -> list[tuple[str, ...]]:
+        return [side for side in subsets if all(mask & _mask(cols, side) for mask in sets)]
+
+    superkeys = hitting(_settle(df, cols, lambda sets: _smallest(hitting(sets)), batch))
+    return superkeys, _smallest(superkeys)
 
 
 def check_key(df: DataFrame, attrs: list[str]) -> tuple[bool, bool]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pandas as pd
@@ -91,3 +92,22 @@ def test_check_key_sales_one_row(spark):
     rows = wine_profile.check_key_sales(spark, f"{data_root()}/sf0.001").collect()
     assert len(rows) == 1 and rows[0]["attributes"] == "nb,nv,dates,lieu"
     assert not (rows[0]["is_minimal"] and not rows[0]["is_superkey"])
+
+
+def test_pairs_give_their_difference_sets(spark):
+    df = spark.createDataFrame([(1, None, 0.0), (1, "", -0.0), (2, "", 0.0), (2, "", 0.0)], "a int, b string, c double")
+    assert dep.pair_differences(df, df.columns) == {0b010, 0b011, 0b001}
+
+
+def test_candidates_that_few_rows_leave_open_are_settled_on_all(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [tuple(rng.choice([None, "x", "y", "z"][:rng.randint(2, 4)]) for _ in range(5)) for _ in range(60)]
+    rows = [(*row, f"{row[0]}{row[1]}") for row in rows]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    cols, frame = df.columns, df.toPandas().astype(str).drop_duplicates()
+    monkeypatch.setattr(dep, "FIRST_LOOK", 4)
+    sides = [side for k in (1, 2) for side in combinations(cols, k)]
+    assert set(dep.discover_fds(df)) == {(side, a) for side in sides for a in cols if a not in side and brute_determines(frame, side, a)}
+    superkeys, minimal = dep.search_keys(df, max_size=6)
+    assert set(superkeys) == {side for k in range(1, 7) for side in combinations(cols, k) if brute_superkey(frame, side)}
+    assert minimal == [s for s in superkeys if not any(set(k) < set(s) for k in superkeys)]
