@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import strip_ws
 from quarry.operators.cleaning import replace_sentinels
 from quarry.operators.relational import align_on_key
+from quarry.session import cut_lineage
 from quarry.sources import read_table
 
 FEES_SCHEMA = T.StructType([
@@ -45,7 +46,8 @@ g AS (SELECT code, sum(headcount)::BIGINT AS headcount, sum(fees)::DOUBLE AS exc
 SELECT g.code, headcount, excess_fees, p.population,
   CASE WHEN headcount <> 0 THEN excess_fees / headcount END AS fees_per_practitioner,
   CASE WHEN p.population <> 0 THEN headcount / p.population END AS practitioners_per_inhabitant
-FROM g JOIN department_population p ON p.code = g.code WHERE p.population IS NOT NULL
+FROM g JOIN (SELECT code, max(population) AS population FROM department_population GROUP BY code) p ON p.code = g.code
+WHERE p.population IS NOT NULL
 """
 
 
@@ -59,7 +61,8 @@ def density(fees: DataFrame, population: DataFrame, keys: list[str]) -> DataFram
     """The practitioner report per ``keys``, of which ``code`` comes from the department's label.
 
     ``fees(specialty, department, headcount, excess_fees)`` and ``population(code, population)``
-    carry the other keys as columns. Departments missing on either side are dropped.
+    carry the other keys as columns. Of several populations of a department the largest counts;
+    departments missing on either side are dropped.
     """
     code, _ = split_code_label("department")
     rows = (fees.where(F.col("specialty").rlike(r"^[0-9]+-") & F.col("department").rlike(CODE_LABEL)
@@ -68,7 +71,7 @@ def density(fees: DataFrame, population: DataFrame, keys: list[str]) -> DataFram
             .select(*keys, "headcount", replace_sentinels(F.col("excess_fees"), {"nc": "0"}).try_cast("decimal(38,6)").alias("fees")))
     per_code = rows.groupBy(*keys).agg(F.sum("headcount").cast("bigint").alias("headcount"),
                                        F.sum("fees").cast("double").alias("excess_fees"))
-    pop = population.where(F.col("code").isNotNull() & F.col("population").isNotNull()).select(*keys, "population")
+    pop = population.where(F.col("code").isNotNull() & F.col("population").isNotNull()).groupBy(*keys).agg(F.max("population").alias("population"))
     aligned = align_on_key(per_code, pop, keys, complete=False).where(
         F.col("headcount").isNotNull() & F.col("population").isNotNull())
     return aligned.select(
@@ -98,7 +101,8 @@ def sheet_records(sheets: DataFrame, mark: str, wanted: dict[str, tuple[str, ...
     column by its label, or by its label and the one below. A blank cell of the upper line takes
     the label to its left. Sheets without the header or one of the columns give no records.
     """
-    rows = sheets.where("content is not null").select("edition", F.transform(F.split("content", "\n"), _cells).alias("rows"))
+    # Written once, as everything below looks at the parsed cells several times.
+    rows = cut_lineage(sheets.where("content is not null").select("edition", F.transform(F.split("content", "\n"), _cells).alias("rows")))
     marked = F.transform("rows", lambda row: F.exists(row, lambda cell: cell.eqNullSafe(F.lit(mark))))
     found = rows.withColumn("at", F.array_position(marked, F.lit(True)).cast("int")).where("at > 0")
     upper = F.aggregate(F.get("rows", F.col("at") - 1), F.array().cast("array<string>"),

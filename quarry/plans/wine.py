@@ -547,3 +547,58 @@ def repair_wine_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows.select("nb", "nom", "prenom", "type", "nv", "cru", "degre", "mill", "purchase_date", "lieu", "region", "qte"
                 ).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- checks across the tables ------------------------------------------------------
+
+SALE_COLUMNS = [field.name for field in SALES_SCHEMA]
+
+AUDIT_WINE_SPLIT_SQL = f"""
+WITH w AS (SELECT DISTINCT nv, cru, degre, mill FROM wine_production WHERE nv IS NOT NULL),
+c AS (SELECT DISTINCT nb, nom, prenom, type FROM wine_sales WHERE nb IS NOT NULL),
+s AS (SELECT DISTINCT {", ".join(SALE_COLUMNS)} FROM wine_sales WHERE nb IS NOT NULL AND nv IS NOT NULL),
+o AS (SELECT DISTINCT nb, nv, dates, qte, lieu FROM s), p AS (SELECT DISTINCT lieu, region FROM s),
+r AS (SELECT {", ".join(("o." if c in ("nv", "nb", "lieu") else "") + c for c in SALE_COLUMNS)}
+      FROM o JOIN w ON o.nv = w.nv JOIN c ON o.nb = c.nb JOIN p ON o.lieu IS NOT DISTINCT FROM p.lieu)
+SELECT *, 'lost' AS change FROM (SELECT * FROM s EXCEPT SELECT * FROM r)
+UNION ALL SELECT *, 'invented' FROM (SELECT * FROM r EXCEPT SELECT * FROM s)
+"""
+
+
+def audit_wine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that the six normalised tables lose, and those they invent, when joined again.
+
+    No rows mean that the split is free of loss. A wine, client or place whose attributes disagree
+    between rows invents one purchase for every combination.
+    """
+    tables = normalized(spark, data_dir)
+    places_of = tables["places"].withColumnRenamed("lieu", "_lieu")
+    rebuilt = (tables["orders"].join(tables["wines"], "nv").join(tables["clients"], "nb")
+               .join(places_of, F.col("lieu").eqNullSafe(F.col("_lieu"))).select(*SALE_COLUMNS))
+    original = sales(spark, data_dir).where(F.col("nb").isNotNull() & F.col("nv").isNotNull()).select(*SALE_COLUMNS)
+    # One aggregate finds both sides; repeated rows fold into their first task.
+    sides = original.withColumn("_original", F.lit(True)).unionByName(rebuilt.withColumn("_original", F.lit(False)))
+    both = sides.groupBy(*SALE_COLUMNS).agg(F.bool_or("_original").alias("sold"), F.bool_or(~F.col("_original")).alias("rebuilt"))
+    return both.where("sold != rebuilt").select(*SALE_COLUMNS, F.when(F.col("sold"), "lost").otherwise("invented").alias("change"))
+
+
+WINE_STOCK_BALANCE_SQL = """
+WITH p AS (SELECT nv, coalesce(sum(qte), 0) AS produced, count(DISTINCT np) AS producers FROM wine_production WHERE np IS NOT NULL AND nv IS NOT NULL GROUP BY nv),
+o AS (SELECT DISTINCT nb, nv, dates, qte, lieu FROM wine_sales WHERE nb IS NOT NULL AND nv IS NOT NULL),
+b AS (SELECT nv, coalesce(sum(qte), 0) AS bought, count(DISTINCT nb) AS clients FROM o GROUP BY nv)
+SELECT nv, coalesce(produced, 0)::BIGINT AS produced, coalesce(producers, 0)::BIGINT AS producers, coalesce(bought, 0)::BIGINT AS bought,
+  coalesce(clients, 0)::BIGINT AS clients, (coalesce(produced, 0) - coalesce(bought, 0))::BIGINT AS balance
+FROM p FULL JOIN b USING (nv)
+"""
+
+
+def wine_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottles produced, bought and left for every wine; a negative balance was sold beyond what was made.
+
+    Each side is summed on its own before they meet, so no bottle counts once for every partner.
+    """
+    made = production_rows(production(spark, data_dir)).groupBy("nv").agg(
+        F.sum("qte").alias("produced"), F.count_distinct("np").alias("producers"))
+    sold = orders(sales(spark, data_dir)).groupBy("nv").agg(F.sum("qte").alias("bought"), F.count_distinct("nb").alias("clients"))
+    counts = made.join(sold, "nv", "full").select("nv", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("produced", "producers", "bought", "clients")])
+    return counts.withColumn("balance", F.col("produced") - F.col("bought"))

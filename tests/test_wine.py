@@ -107,6 +107,8 @@ def test_retier_keeps_frozen_idle_row_out_of_view(spark, sf_small):
     (wine.fd_violations_sales, wine.FD_VIOLATIONS_SALES_SQL),
     (wine.fd_violations_production, wine.FD_VIOLATIONS_PRODUCTION_SQL),
     (wine.client_bottle_rating, wine.CLIENT_BOTTLE_RATING_SQL),
+    (wine.audit_wine_split, wine.AUDIT_WINE_SPLIT_SQL),
+    (wine.wine_stock_balance, wine.WINE_STOCK_BALANCE_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_wine_against_sql(spark, fn, sql, folder):
