@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.names import unused_name
 from quarry.llm.shingles import WORD
 from quarry.session import cut_lineage
 
@@ -96,5 +97,6 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, siz
 
 def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item; a row without doc_id stays."""
-    held = cut_lineage(contaminated(docs, items).select(F.col("doc_id").alias("_held")).distinct())
-    return docs.join(held, F.col("doc_id") == F.col("_held"), "left_anti")
+    name = unused_name(docs, "held")
+    held = cut_lineage(contaminated(docs, items).select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(held, F.col("doc_id") == F.col(name), "left_anti")

@@ -8,7 +8,6 @@ clearly right weigh more. Two codewords that fit about equally well make an ambi
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _BITS = 15
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _folded() -> np.ndarray:
@@ -57,6 +55,10 @@ def codewords(n: int) -> np.ndarray:
     return order[1:n + 1, 1:]
 
 
+def has_letters(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -66,7 +68,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and, from 0 to 1, by how much it beats the second best."""
-        if text is None or not self.languages or not _LETTER.search(text):
+        if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0
         if len(self.languages) == 1:
             return self.languages[0], 1.0
@@ -124,13 +126,15 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least: float = 0.01) -> DataFrame:
-    """``docs`` without texts that have no letters or that two languages fit about equally well."""
+    """``docs`` without texts that have no letters or that two languages fit about equally well.
+
+    Where no row has both a text and a ``lang``, no language is known and all texts with letters stay.
+    """
     model = fit(docs)
     names = [c for c in docs.columns if c != "text"]
 
     def accept(texts: pd.Series) -> pd.Series:
-        found = (model.predict(text) for text in texts)
-        return pd.Series([lang != UNKNOWN and score >= least for lang, score in found], dtype=bool)
+        return pd.Series([has_letters(text) and (not model.languages or model.predict(text)[1] >= least) for text in texts], dtype=bool)
 
     return docs.where(F.pandas_udf(accept, "boolean")("text")) if names else docs
 

@@ -32,8 +32,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     before = by_fill.rowsBetween(Window.unboundedPreceding, -1)
     onwards = by_fill.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (share * F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
-    rows = rows.withColumn("level", level).withColumn("full", F.col("cap") <= F.col("weight") * F.col("level"))
-    rest = F.min(F.when(~F.col("full"), F.struct(F.col("cap") / F.col("weight"), "level"))).over(everything)["level"]
+    rows = rows.withColumn("place", F.row_number().over(by_fill)).withColumn("level", level).withColumn("full", F.col("cap") <= F.col("weight") * F.col("level"))
+    # Of the sources that stay below their cap, the first in this order knows the level of all of them.
+    rest = F.min(F.when(~F.col("full"), F.struct("place", "level"))).over(everything)["level"]
     return rows.withColumn("rest", rest).select(
         "source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(F.col("weight") * F.col("rest")).alias("target"))
 
@@ -47,7 +48,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     sorted and summed in many tasks. Null sources form a source of their own, last by name; empty
     documents give nothing. Columns named like the added ones are replaced.
     """
-    own = docs.drop("source_size", "target", "taken", "_key", "_block")
+    kept = docs.drop("source_size", "target", "taken")
+    own = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"), "doc_id", "source", "size")
     totals = cut_lineage(own.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows")))
     targets = source_targets(totals.drop("_rows"), weights, share, most)
     plan = cut_lineage(totals.select(F.col("source").alias("_s"), F.ceil(F.col("_rows") / BLOCK).alias("_blocks"))
@@ -68,8 +70,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     left = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     part = F.least(F.greatest(left - start, F.lit(0)), F.col("size"))
-    return joined.withColumn("taken", (passes * F.col("size") + part).cast("long")).drop(
-        "_s", "_b", "_blocks", "_key", "_block", "_before")
+    return joined.select("_row.*", "source_size", "target", (passes * F.col("size") + part).cast("long").alias("taken"))
 
 
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:

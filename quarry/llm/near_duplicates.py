@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import shingles
 from quarry.llm.components import connected_components
+from quarry.llm.names import unused_name
 from quarry.session import cut_lineage
 
 ROWS = 6
@@ -195,12 +196,13 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, size: int = 5) -> DataF
 
     Of rows that repeat the kept doc_id, one stays.
     """
-    kept = cut_lineage(near_duplicates(docs, percent, size).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")))
-    single = docs.join(kept.where("rows = 1 or doc_id is null").select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    repeated = kept.where("rows > 1 and doc_id is not null").select(F.col("doc_id").alias("_kept"))
+    name = unused_name(docs, "kept")
+    kept = cut_lineage(near_duplicates(docs, percent, size).where("kept").groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("rows")))
+    single = docs.join(kept.where((F.col("rows") == 1) | F.col(name).isNull()).select(name), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
+    repeated = kept.where((F.col("rows") > 1) & F.col(name).isNotNull()).select(name)
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"]))
+    return single.union(docs.join(repeated, F.col("doc_id") == F.col(name), "left_semi").dropDuplicates(["doc_id"]))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import spans
+from quarry.llm.names import unused_name
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -102,7 +103,8 @@ def character_ratios(tokens: DataFrame | None = None) -> list[float]:
 
 def randomness(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per step of an ASCII token of two characters or more."""
-    table = F.lit(ratios)
+    # One text that Spark folds into an array once; a literal for each entry takes seconds to build.
+    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("last"))
 
     def step(acc: Column, letter: Column) -> Column:
@@ -113,20 +115,20 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.split(token, ""), start, step, lambda acc: acc["sum"]) / (F.length(token) - 1)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with ``secrets``, an array of spans: known forms and ``random`` tokens.
+def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD, name: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``name``, an array of spans: known forms and ``random`` tokens.
 
     A null or empty text has none. A token that overlaps a known secret is not listed again.
-    A column of ``docs`` named ``secrets`` is replaced.
+    A column of ``docs`` with that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    known = F.col("secrets")
+    known = F.col(name)
     tokens = F.filter(spans.find(text, TOKEN, "random", 3), lambda s: randomness(s["value"], ratios) > threshold)
-    return docs.withColumn("secrets", known_secrets(text)).withColumn("secrets", F.concat(known, spans.apart_from(tokens, known)))
+    return docs.withColumn(name, known_secrets(text)).withColumn(name, F.concat(known, spans.apart_from(tokens, known)))
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; no row is dropped."""
-    ratios = character_ratios(labelled_tokens(docs))
-    found = find_secrets(docs, ratios).withColumn("text", spans.replaced(F.col("text"), F.col("secrets")))
+    name = unused_name(docs, "secrets")
+    found = find_secrets(docs, character_ratios(labelled_tokens(docs)), name=name).withColumn("text", spans.replaced(F.col("text"), F.col(name)))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])

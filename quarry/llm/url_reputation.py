@@ -1,7 +1,8 @@
 """URL verdicts: short hand-written rules first, then an empirical-Bayes reputation of the host.
 
-Outcomes of labelled pages are counted for each host, registered domain and suffix. Every level
-is a beta-binomial: its prior is centred on the level above, and is as strong as the spread of
+Every fetched page has an outcome of its own: it is bad when little running text is left without
+markup and navigation. Outcomes are counted for each host, registered domain and suffix. Every
+level is a beta-binomial: its prior is centred on the level above, and is as strong as the spread of
 outcomes at that level suggests. A host is blocked when the lower posterior bound of its share
 of bad pages exceeds a limit, so that a few bad pages don't condemn it.
 """
@@ -13,10 +14,30 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.shingles import WORD
 from quarry.session import cut_lineage
 
 Rules = list[tuple[str, str]]
 _LEVELS = ("suffix", "domain", "host")
+#: What is not running text: whole elements that hold none, comments and tags.
+_MARKUP = r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+#: Labels that stand before a country code and register names below them, as in ``co.uk``.
+_SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
+
+
+def is_thin(html: Column, least: int = 50) -> Column:
+    """1 for a page with under ``least`` words of running text, else 0; null for a null page."""
+    return (F.regexp_count(F.regexp_replace(html, _MARKUP, " "), F.lit(WORD)) < least).cast("int")
+
+
+def registered(host: Column) -> tuple[Column, Column]:
+    """The registered domain of a host and the suffix below which it was registered; an address is both."""
+    labels = F.split(host, r"\.")
+    country = (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*_SECOND_LEVEL)
+    below = F.when(F.coalesce(country, F.lit(False)), 2).otherwise(1)
+    address = host.rlike(r"^[0-9.]+(:[0-9]+)?$|^\[")
+    part = lambda n: F.when(address, host).otherwise(F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), "."))
+    return part(below + 1), part(below)
 
 
 def with_parts(pages: DataFrame) -> DataFrame:
@@ -48,7 +69,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, bound: float = 1.645)
     """
     counted = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("k"))
     rows = hosts.join(counted, "host", "left").fillna(0, ["n", "k"])
-    rows = cut_lineage(rows.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    rows = cut_lineage(rows.withColumns(dict(zip(("domain", "suffix"), registered(F.col("host"))))))
     # Above the suffix nothing is known: good and bad are equally likely.
     level = rows.select("suffix").distinct().select("suffix", F.lit(0.5).alias("mean"), F.lit(2.0).alias("weight"))
     for name, parent in zip(_LEVELS, (None, "suffix", "domain")):
@@ -70,14 +91,15 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, bound: float = 1.645)
 
 
 def judge_urls(pages: DataFrame, rules: Rules, limit: float = 0.5) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, bad_share)`` for every row of ``pages(page_id, url)``.
+    """``(page_id, host, path, rule, verdict, bad_share)`` for every row of ``pages(page_id, url, html)``.
 
-    Pages that a rule decides are the labelled outcomes from which hosts earn their reputation;
-    it decides the other pages.
+    Where no rule fits, the host's reputation decides, earned by the text on its pages. A null
+    url, or one without ``://``, has an empty host; all such pages share a reputation. Rows that
+    repeat a page_id are judged, and count, each. Pages without html have no outcome.
     """
-    split = with_parts(pages.select("page_id", "url")).withColumn("by", ruled(F.col("host"), F.col("path"), rules)).drop("url")
-    outcomes = split.select("host", F.when(F.col("by").isNotNull(), (F.col("by.verdict") == "block").cast("int")).alias("bad"))
-    known = cut_lineage(host_reputation(outcomes, split.select("host").distinct()))
+    split = with_parts(pages.select("page_id", "url", is_thin(F.col("html")).alias("bad")))
+    split = cut_lineage(split.withColumn("by", ruled(F.col("host"), F.col("path"), rules)).drop("url"))
+    known = cut_lineage(host_reputation(split.select("host", "bad"), split.select("host").distinct()))
     method = F.when(F.col("lower") > limit, "block").otherwise("allow")
     return split.join(known, "host", "left").select(
         "page_id", "host", "path", F.col("by.rule").alias("rule"), F.coalesce("by.verdict", method).alias("verdict"), "bad_share")
