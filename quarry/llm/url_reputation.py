@@ -64,22 +64,25 @@ def ruled(host: Column, path: Column, rules: Rules) -> Column:
 def host_reputation(outcomes: DataFrame, hosts: DataFrame, bound: float = 1.645) -> DataFrame:
     """``(host, bad_share, lower)`` for each row of ``hosts(host)`` from ``outcomes(host, bad)``.
 
-    ``bad`` is 1 or 0. A host or domain without outcomes takes over what is
-    known above it; a suffix without any is even, and so never blocked.
+    ``bad`` is 1 or 0. A host, domain or suffix without outcomes takes over what is known above it.
     """
     counted = outcomes.where("bad is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("k"))
     rows = hosts.join(counted, "host", "left").fillna(0, ["n", "k"])
     rows = cut_lineage(rows.withColumns(dict(zip(("domain", "suffix"), registered(F.col("host"))))))
-    # Above the suffix nothing is known: good and bad are equally likely.
-    level = rows.select("suffix").distinct().select("suffix", F.lit(0.5).alias("mean"), F.lit(2.0).alias("weight"))
+    # Above the suffix stand all pages; without any, good and bad are equally likely.
+    everything = rows.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2.0).alias("weight"))
+    level = rows.select("suffix").distinct().join(F.broadcast(everything))
     for name, parent in zip(_LEVELS, (None, "suffix", "domain")):
         counts = rows.groupBy(*([parent] if parent else []), name).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        counts = counts.join(level, parent or name)
+        # What the level above knows from others: its own pages must not count for a group twice.
+        others = F.col("weight") - F.col("n")
+        counts = counts.join(level, parent or name).withColumns({
+            "mean": F.least(F.greatest((F.col("mean") * F.col("weight") - F.col("k")) / others, F.lit(1e-6)), F.lit(1 - 1e-6)), "weight": others})
         # Moments: how far shares lie from their prior mean beyond what chance explains.
         gap = F.sum(F.when(F.col("n") > 1, F.pow(F.col("k") / F.col("n") - F.col("mean"), 2) * F.col("n")))
         noise = F.sum(F.when(F.col("n") > 1, F.col("mean") * (1 - F.col("mean"))))
         extra = F.sum(F.when(F.col("n") > 1, F.col("mean") * (1 - F.col("mean")) * (F.col("n") - 1)))
-        spread = F.least(F.greatest((gap - noise) / extra, F.lit(0.001)), F.lit(0.5))
+        spread = F.least(F.greatest((gap - noise) / extra, F.lit(0.001)), F.lit(1 / 3))
         strength = counts.agg(F.coalesce(1 / spread - 1, F.lit(1.0)).alias("strength"))
         # A prior is no surer than what is known of the level above.
         prior = 1 / (1 / F.col("strength") + 1 / F.col("weight"))
