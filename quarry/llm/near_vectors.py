@@ -112,13 +112,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     depth = min(BLOCK, max(0, math.ceil(2 * math.log(max(largest, 1) / DENSE))))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turns: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
                 if not depth:
                     rows.append((*row, -1, f"{len(row.unit)}", True))
                     continue
-                turned = row.unit @ rotation(len(row.unit))
+                width = len(row.unit)
+                if width not in turns:
+                    turns[width] = rotation(width)
+                turned = row.unit @ turns[width]
                 reach = math.sqrt(2 * (1 - threshold) * BLOCK / len(turned))
                 for k in range(math.ceil(len(turned) / BLOCK)):
                     part = turned[k * BLOCK:(k + 1) * BLOCK]
