@@ -8,7 +8,9 @@
    class, the one that meets most others over all its buckets, is the centre and is paired with
    the rest. Pairs are confirmed on full sets.
 4. A bucket whose members still lie in different components may hide a link that runs past its
-   centre. Those buckets are compared in full, in tiles of bounded size that return only links.
+   centre. With their shingles ordered from rare to common, two linked texts share one of the first
+   few. Texts of those buckets that share such a shingle are compared on full sets, in tiles of
+   bounded weight that return only links.
 """
 
 from __future__ import annotations
@@ -32,7 +34,11 @@ from quarry.session import cut_lineage
 ROWS = 6
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS = 1e-6
-TILE = 256
+#: Shingles that a tile holds; every text counts for ``_LEAST`` more.
+TILE = 1 << 18
+_LEAST = 256
+#: Counters that tell rare shingles from common ones.
+SLOTS = 1 << 18
 BROADCAST_ROWS = 2_000_000
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -167,24 +173,60 @@ def _components_of(docs: DataFrame, heads: DataFrame, percent: int, size: int) -
     groups = connected_components(links)
 
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    # Bands often repeat the same company; one bucket stands for all with the same members.
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("company"))
-             .where("low < high").groupBy("company").agg(F.min("bucket").alias("bucket")))
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = placed.join(spread, "bucket").select("doc_id", "component").distinct()
+    rare = rare_shingles(sets, unsettled, percent)
+    # Shingles often repeat the same company; one stands for all with the same members.
+    shared = (rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("smaller").alias("smaller"),
+                                          F.sum("weight").alias("weight"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("company"))
+              .where("low < high and smaller").groupBy("company").agg(F.min(F.struct("shingle", "weight")).alias("s")).select("s.*"))
+    tiles = F.ceil(F.col("total") / TILE).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
-    tiled = (placed.join(split.select("bucket"), "bucket").withColumn("own", own)
+    tiled = (rare.join(shared.withColumnRenamed("weight", "total"), "shingle").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component"))
+             .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = tile_links(rows["doc_id"].to_numpy(), rows["component"].to_numpy(), list(rows["shingles"]), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    more = cut_lineage(tiled.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long"))
+    more = cut_lineage(tiled.join(sets, "doc_id").groupBy("shingle", "i", "j").applyInPandas(compare, "a long, b long"))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
+def rare_shingles(sets: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, component, weight, shingle, smaller)``: the rarest shingles of each text of ``grouped(doc_id, component)``.
+
+    A linked text shares ``percent`` of its shingles at least, and the smaller one of two shares
+    more: ``200 * percent / (100 + percent)``. So in any order that holds for all texts, both have a
+    common shingle before the last shares of that size; ``smaller`` marks those that do for the
+    smaller text. Rare shingles come first; counters that many shingles use blur that order, but
+    never the result.
+    """
+    slot = F.pmod(F.col("shingle"), F.lit(SLOTS)).cast("int")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).toPandas()
+    load = np.zeros(SLOTS, dtype=np.int64)
+    load[counted["slot"]] = counted["n"]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                first, smaller = [], []
+                for values in batch["shingles"]:
+                    values = values.values.to_numpy()
+                    some = len(values) + percent * len(values) // -100 + 1
+                    first.append(values[np.lexsort((values, load[values % SLOTS]))[:some]])
+                    smaller.append(np.arange(some) <= len(values) + 2 * percent * len(values) // -(100 + percent))
+                sizes = [len(f) for f in first]
+                columns = [np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(batch["component"].to_numpy(), sizes),
+                           np.repeat([len(v) + _LEAST for v in batch["shingles"]], sizes), np.concatenate(first), np.concatenate(smaller)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "component", "weight", "shingle", "smaller"])
+
+    return cut_lineage(sets.join(grouped, "doc_id").select("doc_id", "component", "shingles")
+                       .mapInArrow(rarest, "doc_id long, component long, weight long, shingle long, smaller boolean"))
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` with one of ``ids``. Up to ``BROADCAST_ROWS`` ids travel to the texts; more are met by a shuffle."""
     ids = cut_lineage(ids)
