@@ -5,7 +5,8 @@ with the smallest hash. Triggers depend on the string alone, so two equal string
 theirs. The strings of a document that share a trigger make one phrase of the parse.
 
 1. The parse: every document becomes a row of phrases, named by hashes. A later use of a whole
-   phrase repeats all its strings, and needs no closer look.
+   phrase repeats all its strings, and needs no closer look. Equal phrases of a batch of documents
+   travel as one row.
 2. The dictionary: phrases that differ but share a trigger may have suffixes in common. Only
    their suffixes, cut at the minimum length, are put in order; equal ones meet.
 3. Both orders together tell for each string whether it starts earlier in the corpus.
@@ -14,11 +15,13 @@ theirs. The strings of a document that share a trigger make one phrase of the pa
 from __future__ import annotations
 
 import hashlib
+import itertools
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,21 +108,34 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs(doc_id, text)`` has one row for each doc_id.
     """
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [phrases(np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8), length) for t in batch["text"]]
-            columns = [np.concatenate(c) for c in zip(*found)]
-            yield pd.DataFrame({"trigger": columns[0].astype(np.int32), "phrase": columns[1], "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
-                                "first": columns[2].astype(np.int32), "last": columns[3].astype(np.int32)})
-
-    parsed = docs.mapInPandas(parse, "trigger int, phrase long, doc_id long, first int, last int")
+            found = [phrases(np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8), length) for t in batch["text"].to_pylist()]
+            trigger, phrase, first, last = (np.concatenate(c) for c in zip(*found))
+            doc, trigger = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]), trigger.astype(np.int32)
+            order = np.lexsort((first, doc, phrase, trigger))
+            trigger, phrase, doc, first, last = (c[order] for c in (trigger, phrase, doc, first.astype(np.int32), last.astype(np.int32)))
+            new = np.ones(len(doc), bool)
+            new[1:] = (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])
+            uses = np.diff(np.append(np.flatnonzero(new), len(new))) - 1
+            places = pa.StructArray.from_arrays([pa.array(doc[~new]), pa.array(first[~new])], ["doc_id", "first"])
+            more = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(uses)), pa.int32()), places, mask=pa.array(uses == 0))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[new]) for c in (trigger, phrase, doc, first, last)), more],
+                                             ["trigger", "phrase", "doc_id", "first", "last", "more"])
+
+    uses = "array<struct<doc_id: long, first: int>>"
+    parsed = docs.select("doc_id", "text").mapInArrow(parse, f"trigger int, phrase long, doc_id long, first int, last int, more {uses}")
     same = Window.partitionBy("trigger").orderBy("phrase", "doc_id", "first")
     dictionary = Window.partitionBy("trigger")
     known = (parsed.withColumn("again", F.coalesce(F.lag("phrase").over(same) == F.col("phrase"), F.lit(False)))
              .withColumn("alone", F.min("phrase").over(dictionary) == F.max("phrase").over(dictionary)))
-    known = cut_lineage(known.where("again or not alone").select("trigger", "doc_id", "first", "last", "again"))
+    known = cut_lineage(known.where("again or not alone or more is not null").drop("phrase"))
+    none = F.array().cast(uses)
+    later_uses = F.concat(F.when(F.col("again"), F.array(F.struct("doc_id", "first"))).otherwise(none), F.coalesce("more", none))
+    whole = (known.select((F.col("last") - F.col("first")).alias("span"), F.explode(later_uses).alias("use"))
+             .select("use.doc_id", "use.first", (F.col("use.first") + F.col("span")).alias("last")))
 
-    edges = known.where("not again")
+    edges = known.where("not again and not alone")
     crowded = edges.groupBy("trigger").agg((F.count("*") > CROWD).alias("crowded"))
     wanted = edges.join(crowded, "trigger").groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "crowded", "first", "last")).alias("edges"))
 
@@ -133,15 +149,22 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     suffixes = cut_lineage(docs.join(wanted, "doc_id").mapInPandas(contents, "trigger int, crowded boolean, doc_id long, first int, content binary"))
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["trigger", "doc_id", "first", "content"]), *batches]).sort_values("trigger", kind="stable")
-        # Equal strings share a trigger, so the slice is ordered a few triggers at a time.
-        heads = np.flatnonzero(~rows["trigger"].duplicated().to_numpy())
-        cuts = heads[np.flatnonzero(np.diff(heads // SLICE, prepend=-1))]
-        for low, high in zip(cuts, [*cuts[1:], len(rows)]):
-            strings, doc, start = strings_of(rows.iloc[low:high], length)
-            later = np.ones(len(strings), bool)
-            later[np.unique(strings, return_index=True)[1]] = False
-            yield _as_runs(doc[later], start[later])
+        held: list[pd.DataFrame] = []
+        for batch in itertools.chain(batches, [None]):
+            # Equal strings share a trigger, so triggers are ordered a few at a time; the last one may go on in the next batch.
+            rows = pd.concat([*held, batch]) if held or batch is not None else None
+            if rows is None or not len(rows):
+                continue
+            triggers = rows["trigger"].to_numpy()
+            done = len(rows) if batch is None else int(np.searchsorted(triggers, triggers[-1]))
+            heads = np.flatnonzero(np.diff(triggers[:done], prepend=triggers[0] - 1))
+            cuts = heads[np.flatnonzero(np.diff(heads // SLICE, prepend=-1))]
+            for low, high in zip(cuts, [*cuts[1:], done]):
+                strings, doc, start = strings_of(rows.iloc[low:high], length)
+                later = np.ones(len(strings), bool)
+                later[np.unique(strings, return_index=True)[1]] = False
+                yield _as_runs(doc[later], start[later])
+            held = [rows.iloc[done:]]
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,11 +174,11 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     runs = "doc_id long, first int, last int"
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = suffixes.where("not crowded").select("trigger", "doc_id", "first", "content").repartition(parts, "trigger").mapInPandas(order, runs)
+    few = suffixes.where("not crowded").select("trigger", "doc_id", "first", "content").repartition(parts, "trigger").sortWithinPartitions("trigger").mapInPandas(order, runs)
     many = suffixes.where("crowded").select("doc_id", "first", "content").mapInPandas(spread, "name binary, doc_id long, start int")
     earliest = many.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("e"))
     later = many.join(earliest, "name").where("struct(doc_id, start) != e").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
-    return known.where("again").select("doc_id", "first", "last").union(few).union(later)
+    return whole.union(few).union(later)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
