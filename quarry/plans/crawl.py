@@ -351,14 +351,14 @@ def name_best_ranks(spark: SparkSession, data_dir: str, summary_dir: str | None
 SAVED_PAGE = r"(?s)^<!-- saved (\S+) at (-?[0-9]+) as ([0-9]+) -->\n(.*)$"
 
 
-def first_name_trends(spark: SparkSession, folder: str) -> DataFrame:
+def first_name_trends(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Rank of each first name in every year that lists it, and its change since the year before.
 
-    ``folder`` holds saved pages of any kind; only files named ``popular-*`` are opened. A page
-    saved several times counts through its latest copy. A name's rank is its best one over the
+    ``folder`` holds saved pages of any kind, one in each file or, if ``packed``, one on each line
+    (see :func:`scan_whole_files`); only files named ``popular-*`` are opened. A page saved several times counts through its latest copy. A name's rank is its best one over the
     pages of a year, and ``change`` is above 0 when it rose.
     """
-    saved = scan_whole_files(spark, folder, names="popular-*").select(
+    saved = scan_whole_files(spark, folder, names="popular-*", packed=packed).select(
         *[F.regexp_extract("content", SAVED_PAGE, i).alias(name) for i, name in enumerate(["url", "fetched_at", "page_id", "html"], 1)])
     ranking = saved.where(F.col("url").rlike(NAMES_PAGE)).withColumns({c: F.col(c).cast("bigint") for c in ("fetched_at", "page_id")})
     yearly = listed_names(latest_fetches(ranking)).groupBy("name", "year").agg(F.min("rank").alias("rank"))

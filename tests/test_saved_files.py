@@ -70,3 +70,12 @@ def test_name_trends_read_only_ranking_files(spark, tmp_path):
     got = sorted(map(tuple, crawl.first_name_trends(spark, str(tmp_path)).collect()))
     assert got == [("Ida", 1992, 5, None, None, None), ("Léa", 1990, 1, None, None, None), ("Léa", 1992, 7, 1990, 1, -6),
                    ("Max", 1990, 30, None, None, None), ("Tom", 1990, 1, None, None, None), ("Tom", 1992, 5, 1990, 1, -4)]
+
+
+def test_pages_that_share_a_file_count_like_pages_of_their_own(spark, tmp_path):
+    pages = [ranking(1990, 5, 1, 1990, (1, "Tom", "Léa")), ranking(1992, 5, 2, 1992, (4, "Tom", "Zoé")), ranking(1992, 9, 3, 1992, (7, "Tom", "Léa"))]
+    (tmp_path / "popular-all.json").write_text("".join(json.dumps({"value": page}) + "\n" for page in pages))
+    (tmp_path / "page-all.json").write_text(json.dumps({"value": ranking(1991, 5, 4, 1991, (1, "Tom", "Léa"))}))
+    got = sorted(map(tuple, crawl.first_name_trends(spark, str(tmp_path), packed=True).collect()))
+    assert got == [("Léa", 1990, 1, None, None, None), ("Léa", 1992, 7, 1990, 1, -6),
+                   ("Tom", 1990, 1, None, None, None), ("Tom", 1992, 7, 1990, 1, -6)]
