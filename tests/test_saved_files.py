@@ -79,3 +79,13 @@ def test_pages_that_share_a_file_count_like_pages_of_their_own(spark, tmp_path):
     got = sorted(map(tuple, crawl.first_name_trends(spark, str(tmp_path), packed=True).collect()))
     assert got == [("Léa", 1990, 1, None, None, None), ("Léa", 1992, 7, 1990, 1, -6),
                    ("Tom", 1990, 1, None, None, None), ("Tom", 1992, 7, 1990, 1, -6)]
+
+
+def test_catalogue_reads_pages_that_share_a_file(spark, tmp_path):
+    repo = {"id": 1, "name": "old", "fork": False, "stargazers_count": 3, "language": "C"}
+    pages = [("ada", 10, 1, json.dumps([repo, {"id": 2, "name": "two"}], indent=2)), ("ada", 20, 2, json.dumps([repo | {"name": "new"}])),
+             ("ada", 30, 3, json.dumps([repo | {"name": "cut"}])[:-9]), ("007", 6, 4, json.dumps([repo]))]
+    lines = [json.dumps(dict(zip(("user", "saved_at", "response_id", "value"), page))) for page in pages]
+    (tmp_path / "pages.json").write_text("\n".join(lines))
+    got = {tuple(r) for r in api.repository_catalog(spark, str(tmp_path), str(tmp_path.parent / "shared"), packed=True).collect()}
+    assert got == {("ada", 1, "new", False, "C", 3), ("ada", 2, "two", None, None, None), ("007", 1, "old", False, "C", 3)}
