@@ -19,6 +19,10 @@ from quarry.plans.corpus import TEXT_LINES_SCHEMA
 from quarry.session import run_dir
 
 
+#: Bytes in the files of one batch; every batch costs a report of each of its tasks.
+BATCH_SIZE = 1 << 30
+
+
 def _write_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
@@ -27,9 +31,14 @@ def _write_batch(table_dir: str):
 
 def run_word_count_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           glob: str | None = None, schema: StructType = TEXT_LINES_SCHEMA,
-                          files_per_batch: int = 1) -> None:
-    """Process every line available now, continuing from the checkpoint, then stop."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                          files_per_batch: int | None = None) -> None:
+    """Process every line available now, continuing from the checkpoint, then stop.
+
+    A batch takes ``files_per_batch`` files or, without that, files of about ``BATCH_SIZE`` bytes, so that
+    many small files need few batches.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.parquet(source_dir)

@@ -35,6 +35,14 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     assert got["the"] == 5 and got["end\\"] == 1 and got["end"] == 1
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = [(f"{i}.txt", 1, f"river {i}") for i in range(6)]
+    spark.createDataFrame(rows, TEXT_LINES_SCHEMA).repartition(6, "file_name").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "src"))
+    word_counts.run_word_count_stream(spark, str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert len(list((tmp_path / "table").glob("batch_id=*"))) == 1
+    assert _counts(word_counts.current_counts(spark, str(tmp_path / "table")))["river"] == 6
+
+
 def test_word_count_stream_over_table_matches_batch(spark, sf_small, tmp_path):
     got = word_counts.word_count_stream(spark, sf_small, str(tmp_path / "w")).toPandas()
     from quarry.plans import corpus
