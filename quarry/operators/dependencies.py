@@ -11,8 +11,9 @@ holding a third of the table is pre-aggregated in every task before the shuffle.
 Discovery works with difference sets, the columns in which rows that agree elsewhere differ (as
 in HyFD, Papenbrock and Naumann, 2016). A set that contains ``A`` and misses ``X`` refutes
 ``X -> A``; a key must hit every set. All pairs of a few thousand rows give the first ones.
-Only the smallest candidates that survive are tested on all rows, several in one job, and each
-test returns the difference sets that it meets, which refute further candidates unseen.
+Only the smallest candidates that survive are tested on all rows, several in one job. A row takes
+part as a few hashes; groups that refute a candidate are then read in full, and their difference
+sets refute further candidates unseen.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from quarry.session import cut_lineage
 
 #: Rows whose pairs are compared before the whole table is read.
 FIRST_LOOK = 4_000
+#: Groups that are looked at again for each refuted side.
+BROKEN = 64
 
 
 def _side_key(cols: list[str], types: dict[str, str], side: tuple[str, ...]) -> F.Column:
@@ -151,36 +154,61 @@ def pair_differences(df: DataFrame, cols: list[str]) -> set[int]:
     return found - {0}
 
 
-def group_differences(df: DataFrame, cols: list[str], sides: list[tuple[str, ...]], exact: bool) -> set[int]:
-    """Difference sets of the groups that agree on one of ``sides``, over all rows.
+def _digest(cols: Iterable[str], seed: int) -> F.Column:
+    """64-bit hash of several columns that keeps NULL and order apart."""
+    return F.xxhash64(*[F.xxhash64(F.lit(seed), F.col(c)) for c in cols])
 
-    For every side and every column that varies in some group, one group's varying columns are
-    returned, so few numbers reach the driver. Unless ``exact``, values count as equal when their
-    64-bit hashes are; that needs no sorting of text.
+
+def broken_groups(df: DataFrame, claims: dict[tuple[str, ...], set[str]]) -> DataFrame:
+    """``(_side, _key)`` of some groups that agree on a side and differ in a column it should determine.
+
+    ``claims`` names these columns for each side. A row travels as the hash of its side and two hashes
+    of those columns, whatever the width of the table, so 128 bits tell values apart. For each side
+    up to ``BROKEN`` groups are returned.
     """
+    copies = F.array(*[F.struct(F.lit(i).alias("_side"), _digest(side, 0).alias("_key"), _digest(sorted(claims[side]), 1).alias("_a"), _digest(sorted(claims[side]), 2).alias("_b"))
+                       for i, side in enumerate(claims)])
+    groups = df.select(F.inline(copies)).groupBy("_side", "_key").agg(*[f(c).alias(f"{f.__name__}{c}") for f in (F.min, F.max) for c in ("_a", "_b")])
+    broken = groups.where("min_a != max_a or min_b != max_b")
+    return broken.groupBy("_side", F.pmod("_key", F.lit(BROKEN)).alias("_slot")).agg(F.min("_key").alias("_key")).select("_side", "_key")
+
+
+def group_differences(df: DataFrame, cols: list[str], claims: dict[tuple[str, ...], set[str]]) -> set[int]:
+    """Difference sets that refute what ``claims`` says of its sides, from all rows; none if all of it holds.
+
+    Only rows of the groups that :func:`broken_groups` finds are compared column by column.
+    """
+    found = broken_groups(df, claims).toPandas()
+    if found.empty:
+        return set()
+    keys = df.sparkSession.createDataFrame(found, "_side int, _key long")
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    same = {c: _exact(c, types[c] in _FIXED_WIDTH) if exact else _screen(c) for c in cols}
-    varying = reduce(F.Column.bitwiseOR, [F.when(same[c], 0).otherwise(1 << i).cast("bigint") for i, c in enumerate(cols)])
-    groups = _expanded(df, cols, sides, cols).groupBy("_side", "_key").agg(varying.alias("_varying"))
-    found = groups.groupBy("_side").agg(F.array_compact(F.array(*[
-        F.min(F.when(F.col("_varying").bitwiseAND(F.lit(1 << i)) != 0, F.col("_varying"))) for i in range(len(cols))])).alias("_sets"))
-    return {mask for row in found.collect() for mask in row["_sets"]}
+    copies = F.array(*[F.struct(F.lit(i).alias("_side"), _digest(side, 0).alias("_key"), _side_key(cols, types, side).alias("_values")) for i, side in enumerate(claims)])
+    rows = df.select(F.inline(copies), *cols).join(F.broadcast(keys), ["_side", "_key"])
+    varying = reduce(F.Column.bitwiseOR, [F.when(_screen(c), 0).otherwise(1 << i).cast("bigint") for i, c in enumerate(cols)])
+    masks = rows.groupBy("_side", "_values").agg(varying.alias("_varying")).select("_varying").distinct().collect()
+    return {row["_varying"] for row in masks} - {0}
 
 
-def _settle(df: DataFrame, cols: list[str], candidates: Callable[[set[int]], list[tuple[str, ...]]], batch: int) -> set[int]:
+def _settle(df: DataFrame, cols: list[str], candidates: Callable[[set[int]], dict[tuple[str, ...], set[str]]], batch: int) -> set[int]:
     """Difference sets that leave only ``candidates`` that hold on all rows.
 
-    Candidates are tested by hashes until none is new, and those that are left exactly.
+    Candidates are sides with the columns that they should determine. Repeated rows differ in
+    nothing, so they need not be removed first.
     """
-    rows = cut_lineage(df.select(*cols).distinct())
+    rows = cut_lineage(df.select(*cols))
     sets = pair_differences(rows, cols)
-    tested: set[tuple[bool, tuple[str, ...]]] = set()
-    for exact in (False, True):
-        while todo := [side for side in candidates(sets) if (exact, side) not in tested]:
-            chunks = [todo[i:i + batch] for i in range(0, len(todo), batch)]
-            with ThreadPoolExecutor(max_workers=4) as pool:
-                sets = sets.union(*pool.map(lambda chunk: group_differences(rows, cols, chunk, exact), chunks))
-            tested.update((exact, side) for side in todo)
+    tested: dict[tuple[str, ...], set[str]] = {}
+    while todo := {side: claimed for side, claimed in candidates(sets).items() if not claimed <= tested.get(side, set())}:
+        sides = list(todo)
+        chunks = [{side: todo[side] for side in sides[i:i + batch]} for i in range(0, len(sides), batch)]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            found = list(pool.map(lambda chunk: group_differences(rows, cols, chunk), chunks))
+        sets = sets.union(*found)
+        for chunk, new in zip(chunks, found):
+            held = {side: claimed for side, claimed in chunk.items()
+                    if not any(mask & _mask(cols, claimed) and not mask & _mask(cols, side) for mask in new)}
+            tested |= {side: claimed | tested.get(side, set()) for side, claimed in held.items()}
     return sets
 
 
@@ -206,7 +234,14 @@ def discover_fds(df: DataFrame, cols: list[str] | None = None, max_lhs: int = 2,
         with_a = [mask for mask in sets if mask & _mask(cols, [a])]
         return [side for side in sides if a not in side and all(mask & _mask(cols, side) for mask in with_a)]
 
-    sets = _settle(df, cols, lambda sets: sorted({side for a in cols for side in _smallest(determining(sets, a))}), batch)
+    def smallest(sets: set[int]) -> dict[tuple[str, ...], set[str]]:
+        claims: dict[tuple[str, ...], set[str]] = {}
+        for a in cols:
+            for side in _smallest(determining(sets, a)):
+                claims.setdefault(side, set()).add(a)
+        return claims
+
+    sets = _settle(df, cols, smallest, batch)
     held = {a: set(determining(sets, a)) for a in cols}
     return [(side, a) for side in sides for a in cols if side in held[a]]
 
@@ -243,7 +278,7 @@ def search_keys(df: DataFrame, cols: list[str] | None = None, max_size: int = 4,
     def hitting(sets: set[int]) -> list[tuple[str, ...]]:
         return [side for side in subsets if all(mask & _mask(cols, side) for mask in sets)]
 
-    superkeys = hitting(_settle(df, cols, lambda sets: _smallest(hitting(sets)), batch))
+    superkeys = hitting(_settle(df, cols, lambda sets: {side: set(cols) - set(side) for side in _smallest(hitting(sets))}, batch))
     return superkeys, _smallest(superkeys)
 
 

@@ -111,3 +111,11 @@ def test_candidates_that_few_rows_leave_open_are_settled_on_all(spark, monkeypat
     superkeys, minimal = dep.search_keys(df, max_size=6)
     assert set(superkeys) == {side for k in range(1, 7) for side in combinations(cols, k) if brute_superkey(frame, side)}
     assert minimal == [s for s in superkeys if not any(set(k) < set(s) for k in superkeys)]
+
+
+def test_only_broken_groups_are_compared_in_full(spark):
+    df = spark.createDataFrame([(i, "long text " * 9 + str(i % 7), None if i % 2 else i) for i in range(50)], "a int, b string, c int")
+    claims = {("a",): {"b", "c"}}
+    assert dep.broken_groups(df, claims).isEmpty()
+    assert dep.group_differences(df, df.columns, claims) == set()
+    assert dep.group_differences(df, df.columns, {("b",): {"a"}, ("a",): {"b"}}) == {0b101}
