@@ -2,8 +2,8 @@
 
 These jobs answer "which columns does the wine number determine?", "is this column
 set a key?" and "which column sets are keys?" from the data itself. The heavy work
-(grouping every row by many column sets) runs in Spark; only one small verdict row per
-tested column set reaches the driver, and the answers are returned as DataFrames.
+(grouping every row by many column sets) runs in Spark; only a few numbers for each tested
+column set reach the driver, and the answers are returned as DataFrames.
 """
 
 from __future__ import annotations

@@ -119,3 +119,11 @@ def test_only_broken_groups_are_compared_in_full(spark):
     assert dep.broken_groups(df, claims).isEmpty()
     assert dep.group_differences(df, df.columns, claims) == set()
     assert dep.group_differences(df, df.columns, {("b",): {"a"}, ("a",): {"b"}}) == {0b101}
+
+
+def test_repeated_rows_break_no_key(spark, monkeypatch):
+    df = spark.createDataFrame([(1, None, "x"), (1, "x", None), (2, None, "x")] * 3, "a int, b string, c string")
+    monkeypatch.setattr(dep, "FIRST_LOOK", 1)
+    assert dep.broken_groups(df, {("a", "b"): {"c"}}).isEmpty() and not dep.broken_groups(df, {("b", "c"): {"a"}}).isEmpty()
+    superkeys, minimal = dep.search_keys(df)
+    assert superkeys == [("a", "b"), ("a", "c"), ("a", "b", "c")] and minimal == superkeys[:2]
