@@ -11,8 +11,8 @@ holding a third of the table is pre-aggregated in every task before the shuffle.
 Discovery works with difference sets, the columns in which rows that agree elsewhere differ (as
 in HyFD, Papenbrock and Naumann, 2016). A set that contains ``A`` and misses ``X`` refutes
 ``X -> A``; a key must hit every set. All pairs of a few thousand rows give the first ones.
-Only the smallest candidates that survive are tested on all rows, several in one job. A row takes
-part as a few hashes; groups that refute a candidate are then read in full, and their difference
+Only the smallest candidates that survive are tested on a share of all groups, and those that hold
+there on all rows, several in one job. A row takes part as a few hashes; groups that refute a candidate are then read in full, and their difference
 sets refute further candidates unseen.
 """
 
@@ -34,6 +34,8 @@ from quarry.session import cut_lineage
 FIRST_LOOK = 4_000
 #: Groups that are looked at again for each refuted side.
 BROKEN = 64
+#: A candidate is tested on one of so many groups before it is tested on all.
+PARTS = (32, 1)
 
 
 def _side_key(cols: list[str], types: dict[str, str], side: tuple[str, ...]) -> F.Column:
@@ -159,26 +161,27 @@ def _digest(cols: Iterable[str], seed: int) -> F.Column:
     return F.xxhash64(*[F.xxhash64(F.lit(seed), F.col(c)) for c in cols])
 
 
-def broken_groups(df: DataFrame, claims: dict[tuple[str, ...], set[str]]) -> DataFrame:
+def broken_groups(df: DataFrame, claims: dict[tuple[str, ...], set[str]], part: int = 1) -> DataFrame:
     """``(_side, _key)`` of some groups that agree on a side and differ in a column it should determine.
 
     ``claims`` names these columns for each side. A row travels as the hash of its side and two hashes
     of those columns, whatever the width of the table, so 128 bits tell values apart. For each side
-    up to ``BROKEN`` groups are returned.
+    up to ``BROKEN`` groups are returned. Only one of ``part`` groups is looked at, with all its rows.
     """
     copies = F.array(*[F.struct(F.lit(i).alias("_side"), _digest(side, 0).alias("_key"), _digest(sorted(claims[side]), 1).alias("_a"), _digest(sorted(claims[side]), 2).alias("_b"))
                        for i, side in enumerate(claims)])
-    groups = df.select(F.inline(copies)).groupBy("_side", "_key").agg(*[f(c).alias(f"{f.__name__}{c}") for f in (F.min, F.max) for c in ("_a", "_b")])
+    looked = F.pmod(F.shiftright("_key", 32), F.lit(part)) == 0
+    groups = df.select(F.inline(copies)).where(looked).groupBy("_side", "_key").agg(*[f(c).alias(f"{f.__name__}{c}") for f in (F.min, F.max) for c in ("_a", "_b")])
     broken = groups.where("min_a != max_a or min_b != max_b")
     return broken.groupBy("_side", F.pmod("_key", F.lit(BROKEN)).alias("_slot")).agg(F.min("_key").alias("_key")).select("_side", "_key")
 
 
-def group_differences(df: DataFrame, cols: list[str], claims: dict[tuple[str, ...], set[str]]) -> set[int]:
-    """Difference sets that refute what ``claims`` says of its sides, from all rows; none if all of it holds.
+def group_differences(df: DataFrame, cols: list[str], claims: dict[tuple[str, ...], set[str]], part: int = 1) -> set[int]:
+    """Difference sets that refute what ``claims`` says of its sides, from one of ``part`` groups; none if all of it holds there.
 
     Only rows of the groups that :func:`broken_groups` finds are compared column by column.
     """
-    found = broken_groups(df, claims).toPandas()
+    found = broken_groups(df, claims, part).toPandas()
     if found.empty:
         return set()
     keys = df.sparkSession.createDataFrame(found, "_side int, _key long")
@@ -198,17 +201,22 @@ def _settle(df: DataFrame, cols: list[str], candidates: Callable[[set[int]], dic
     """
     rows = cut_lineage(df.select(*cols))
     sets = pair_differences(rows, cols)
-    tested: dict[tuple[str, ...], set[str]] = {}
-    while todo := {side: claimed for side, claimed in candidates(sets).items() if not claimed <= tested.get(side, set())}:
+    tested: dict[int, dict[tuple[str, ...], set[str]]] = {part: {} for part in PARTS}
+
+    def open_claims(part: int) -> dict[tuple[str, ...], set[str]]:
+        return {side: claimed for side, claimed in candidates(sets).items() if not claimed <= tested[part].get(side, set())}
+
+    while part := next(filter(open_claims, PARTS), None):
+        todo = open_claims(part)
         sides = list(todo)
         chunks = [{side: todo[side] for side in sides[i:i + batch]} for i in range(0, len(sides), batch)]
         with ThreadPoolExecutor(max_workers=4) as pool:
-            found = list(pool.map(lambda chunk: group_differences(rows, cols, chunk), chunks))
+            found = list(pool.map(lambda chunk: group_differences(rows, cols, chunk, part), chunks))
         sets = sets.union(*found)
         for chunk, new in zip(chunks, found):
             held = {side: claimed for side, claimed in chunk.items()
                     if not any(mask & _mask(cols, claimed) and not mask & _mask(cols, side) for mask in new)}
-            tested |= {side: claimed | tested.get(side, set()) for side, claimed in held.items()}
+            tested[part] |= {side: claimed | tested[part].get(side, set()) for side, claimed in held.items()}
     return sets
 
 

@@ -127,3 +127,22 @@ def test_repeated_rows_break_no_key(spark, monkeypatch):
     assert dep.broken_groups(df, {("a", "b"): {"c"}}).isEmpty() and not dep.broken_groups(df, {("b", "c"): {"a"}}).isEmpty()
     superkeys, minimal = dep.search_keys(df)
     assert superkeys == [("a", "b"), ("a", "c"), ("a", "b", "c")] and minimal == superkeys[:2]
+
+
+def test_only_keys_that_hold_are_tested_on_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(dep, "FIRST_LOOK", 2)
+    whole, look = [], dep.group_differences
+
+    def watched(df, cols, claims, part=1):
+        found = look(df, cols, claims, part)
+        whole.extend([(claims, found)] if part == 1 else [])
+        return found
+
+    monkeypatch.setattr(dep, "group_differences", watched)
+    # b, c and their pair repeat in many groups; "once" repeats in a single one.
+    df = spark.range(4000).selectExpr("id", "id % 50 as b", "id % 70 as c", "if(id = 17, 18, id) as once")
+    superkeys, keys = dep.search_keys(df, max_size=2)
+    assert keys == [("id",), ("b", "once"), ("c", "once")]
+    assert {("id", "b"), ("id", "c"), ("id", "once")} <= set(superkeys)
+    refuted = [claims for claims, found in whole if found]
+    assert all(("once",) in claims and ("b",) not in claims and ("c",) not in claims for claims in refuted)
