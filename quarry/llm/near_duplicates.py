@@ -9,8 +9,8 @@
    the rest. Pairs are confirmed on full sets.
 4. A bucket whose members still lie in different components may hide a link that runs past its
    centre. With their shingles ordered from rare to common, two linked texts share one of the first
-   few. Texts of those buckets that share such a shingle are compared on full sets, in tiles of
-   bounded weight that return only links.
+   few. Texts of those buckets that share such a shingle meet in tiles of bounded weight: first as
+   sketches, which prove most pairs too different, then the remaining texts on full sets.
 """
 
 from __future__ import annotations
@@ -105,12 +105,43 @@ def _shingled(size: int):
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 sets = list(shingles.shingle_sets(batch["text"].to_pylist(), size))
+                sizes = np.array([len(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], _lists(np.concatenate(sets), np.array([len(s) for s in sets]))], ["doc_id", "shingles"])
+                    [batch["doc_id"], _lists(np.concatenate(sets), sizes), pa.array(sizes, pa.int64()), pa.array(map(sketch, sets), pa.binary())],
+                    ["doc_id", "shingles", "n", "sketch"])
 
     return run
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """Parities of a set's hashes in at least twice as many slots as it has members, one bit each.
+
+    The number of slots is a power of two, so a sketch folds to half its length by XOR. Two sketches
+    of one length differ in no more bits than their sets differ in members.
+    """
+    slots = max(64, 1 << (2 * len(values) - 1).bit_length())
+    counts = np.bincount((values.view(np.uint64) % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def may_link(groups: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may have a link to one of another group; no set that has one is left out."""
+    lengths = np.array([len(s) for s in sketches])
+    out = np.zeros(len(sketches), dtype=bool)
+    for length in np.unique(lengths):
+        # Linked sets differ in size by 100 / percent at most, their sketches by the next power of two.
+        longer = [np.flatnonzero(lengths == n) for n in np.unique(lengths) if length <= n <= length * 200 / percent]
+        bits = np.concatenate([np.bitwise_xor.reduce(
+            np.frombuffer(b"".join(sketches[i] for i in rows), dtype=np.uint64).reshape(len(rows), -1, length // 8), axis=1) for rows in longer])
+        others = np.concatenate(longer)
+        for place, i in enumerate(longer[0]):
+            differ = np.bitwise_count(bits ^ bits[place]).sum(axis=1, dtype=np.int64)
+            near = ((100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])) & (groups[others] != groups[i])
+            out[others[near]] = True
+            out[i] |= near.any()
+    return out
+
+
 def tile_links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets of different groups; each found link joins its groups at once."""
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
@@ -159,15 +190,17 @@ def _components_of(docs: DataFrame, heads: DataFrame, percent: int, size: int) -
     mass = members.groupBy("doc_id").agg(F.sum("members").alias("mass"))
     weighed = members.join(mass, "doc_id")
     centres = weighed.groupBy("bucket").agg(F.max(F.struct("mass", (-F.col("doc_id")).alias("id"), "n_shingles")).alias("c"))
-    pairs = (weighed.join(centres, "bucket").select("doc_id", (-F.col("c.id")).alias("centre"), "n_shingles", F.col("c.n_shingles").alias("n"))
+    pairs = _few(weighed.join(centres, "bucket").select("doc_id", (-F.col("c.id")).alias("centre"), "n_shingles", F.col("c.n_shingles").alias("n"))
              .where("doc_id != centre").where(100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles"))
              .select("doc_id", "centre").distinct())
 
     sets = cut_lineage(_only(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), mass.select("doc_id"))
-                       .mapInArrow(_shingled(size), "doc_id long, shingles array<long>"))
+                       .mapInArrow(_shingled(size), "doc_id long, shingles array<long>, n long, sketch binary"))
+    full = sets.select("doc_id", "shingles")
+    central = _only(full, pairs.select(F.col("centre").alias("doc_id")).distinct())
     common = F.size(F.array_intersect("shingles", "other"))
     links = cut_lineage(
-        pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("other")), "centre")
+        full.join(pairs, "doc_id").join(central.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("other")), "centre")
         .where(100 * common >= percent * (F.size("shingles") + F.size("other") - common))
         .select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))
     groups = connected_components(links)
@@ -186,11 +219,18 @@ def _components_of(docs: DataFrame, heads: DataFrame, percent: int, size: int) -
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
              .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component"))
 
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        found = may_link(rows["component"].to_numpy(), rows["n"].to_numpy(), list(rows["sketch"]), percent)
+        return rows.loc[found, ["shingle", "i", "j", "doc_id", "component"]]
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = tile_links(rows["doc_id"].to_numpy(), rows["component"].to_numpy(), list(rows["shingles"]), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    more = cut_lineage(tiled.join(sets, "doc_id").groupBy("shingle", "i", "j").applyInPandas(compare, "a long, b long"))
+    tile = ["shingle", "i", "j"]
+    close = tiled.join(sets.select("doc_id", "n", "sketch"), "doc_id").groupBy(*tile).applyInPandas(
+        near, "shingle long, i int, j int, doc_id long, component long")
+    more = cut_lineage(full.join(_few(close), "doc_id").groupBy(*tile).applyInPandas(compare, "a long, b long"))
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -223,14 +263,19 @@ def rare_shingles(sets: DataFrame, grouped: DataFrame, percent: int) -> DataFram
                            np.repeat([len(v) + _LEAST for v in batch["shingles"]], sizes), np.concatenate(first), np.concatenate(smaller)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "component", "weight", "shingle", "smaller"])
 
-    return cut_lineage(sets.join(grouped, "doc_id").select("doc_id", "component", "shingles")
+    return cut_lineage(sets.join(_few(grouped), "doc_id").select("doc_id", "component", "shingles")
                        .mapInArrow(rarest, "doc_id long, component long, weight long, shingle long, smaller boolean"))
 
 
+def _few(df: DataFrame) -> DataFrame:
+    """``df``, written once. Up to ``BROADCAST_ROWS`` rows travel to what they are joined with, so texts and sets stay where they are."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with one of ``ids``. Up to ``BROADCAST_ROWS`` ids travel to the texts; more are met by a shuffle."""
-    ids = cut_lineage(ids)
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_semi")
+    """Rows of ``docs`` with one of ``ids``."""
+    return docs.join(_few(ids), "doc_id", "left_semi")
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
