@@ -576,8 +576,10 @@ def audit_wine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = (tables["orders"].join(tables["wines"], "nv").join(tables["clients"], "nb")
                .join(places_of, F.col("lieu").eqNullSafe(F.col("_lieu"))).select(*SALE_COLUMNS))
     original = sales(spark, data_dir).where(F.col("nb").isNotNull() & F.col("nv").isNotNull()).select(*SALE_COLUMNS)
-    # One aggregate finds both sides; repeated rows fold into their first task.
-    sides = original.withColumn("_original", F.lit(True)).unionByName(rebuilt.withColumn("_original", F.lit(False)))
+    # One aggregate finds both sides. Nearly all rows differ, so they are spread before they are grouped:
+    # else every task would first hold all wide rows of its share of the sheet.
+    sides = (original.withColumn("_original", F.lit(True)).unionByName(rebuilt.withColumn("_original", F.lit(False)))
+             .repartition("nb", "nv", "dates", "qte", "lieu"))
     both = sides.groupBy(*SALE_COLUMNS).agg(F.bool_or("_original").alias("sold"), F.bool_or(~F.col("_original")).alias("rebuilt"))
     return both.where("sold != rebuilt").select(*SALE_COLUMNS, F.when(F.col("sold"), "lost").otherwise("invented").alias("change"))
 

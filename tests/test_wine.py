@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,8 @@ def test_wine_against_sql(spark, fn, sql, folder):
     got = to_pandas(fn(spark, data))
     want = duck(data).execute(sql).df()
     assert frames_equal(got, want) is None, frames_equal(got, want)
+
+
+def test_purchases_are_spread_before_they_are_grouped(spark, sf_small):
+    audit = wine.audit_wine_split(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"partial_max.*\n.*Exchange hashpartitioning", audit)
