@@ -284,9 +284,12 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, size: int = 5) -> DataF
     Of rows that repeat the kept doc_id, one stays.
     """
     name = unused_name(docs, "kept")
-    kept = cut_lineage(near_duplicates(docs, percent, size).where("kept").groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("rows")))
-    single = docs.join(kept.where((F.col("rows") == 1) | F.col(name).isNull()).select(name), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
-    repeated = kept.where((F.col("rows") > 1) & F.col(name).isNotNull()).select(name)
+    found = (near_duplicates(docs, percent, size).where("doc_id is not null")
+             .groupBy(F.col("doc_id").alias(name)).agg(F.count_if("kept").alias("rows")))
+    # Far fewer documents go than stay; their ids travel to the texts, not the texts to a shuffle.
+    others = _few(found.where("rows != 1"))
+    single = docs.join(others.select(name), F.col("doc_id") == F.col(name), "left_anti")
+    repeated = others.where("rows > 1").select(name)
     if repeated.isEmpty():
         return single
     return single.union(docs.join(repeated, F.col("doc_id") == F.col(name), "left_semi").dropDuplicates(["doc_id"]))
